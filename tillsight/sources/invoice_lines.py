@@ -81,14 +81,15 @@ def load_transactions(raw: DataFrame) -> DataFrame:
 def integrity_check(
     table: DataFrame,
     required: Sequence[str] = CANONICAL_COLUMNS,
-    expected_rows: int = EXPECTED_ROWS,
+    expected_rows: int | None = EXPECTED_ROWS,
     strict: bool = True,
 ) -> DataFrame:
     """One-row verdict: missing required columns, row count, expected count, passed.
 
     Column presence comes from the table's schema (no data is read for it);
-    the count is one aggregate. In strict mode the verdict is evaluated at once
-    and a failed check raises instead of returning ``passed = false``.
+    the count is one aggregate. With ``expected_rows=None`` only the columns
+    are checked. In strict mode the verdict is evaluated at once and a failed
+    check raises instead of returning ``passed = false``.
     """
     present = set(table.columns)
     missing = [c for c in required if c not in present]
@@ -96,7 +97,10 @@ def integrity_check(
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
         F.col("row_count").cast("long").alias("row_count"),
         F.lit(expected_rows).cast("long").alias("expected_rows"),
-        ((F.col("row_count") == F.lit(expected_rows)) & F.lit(not missing)).alias("passed"),
+        (
+            (F.lit(True) if expected_rows is None else F.col("row_count") == F.lit(expected_rows))
+            & F.lit(not missing)
+        ).alias("passed"),
     )
     if strict:
         row = verdict.first()
