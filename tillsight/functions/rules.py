@@ -66,6 +66,23 @@ def is_demand(
     return ~is_cancellation(invoice) & positive(quantity) & is_product_code(stock_code) & positive(price)
 
 
+def demand_filter() -> Column:
+    """The four row rules written for ``filter``: same rows as ``is_demand``.
+
+    In a filter a null drops the row just as false does, so the rules can be
+    plain comparisons, which Spark pushes into the Parquet scan (quantity > 0,
+    price > 0, invoice prefix); only the NaN and code-pattern tests run after.
+    """
+    invoice, code, q, p = F.col("invoice"), F.col("stock_code"), F.col("quantity"), F.col("price")
+    return (
+        (invoice.isNull() | ~invoice.startswith(CANCELLATION_PREFIX))
+        & (q > 0)
+        & (p > 0)
+        & ~F.isnan(p)
+        & code.rlike(PRODUCT_CODE_PATTERN)
+    )
+
+
 def line_revenue(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
     """Signed quantity x price; null when the price is NaN or missing."""
     return _c(quantity).cast("double") * valid_price(price)

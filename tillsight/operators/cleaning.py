@@ -16,6 +16,7 @@ from tillsight.functions.rules import (
     DEMAND_SQL,
     PRODUCT_CODE_SQL,
     is_cancellation,
+    demand_filter,
     is_demand,
     is_product_code,
     line_revenue,
@@ -46,7 +47,7 @@ def line_rule_flags(raw: DataFrame) -> DataFrame:
 
 def demand_rows(raw: DataFrame) -> DataFrame:
     """Lines that are real demand; copies and missing customers stay."""
-    return raw.filter(is_demand()).select(*CANONICAL_COLUMNS)
+    return raw.filter(demand_filter()).select(*CANONICAL_COLUMNS)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.calendar import month_start
-from tillsight.functions.rules import is_cancellation, is_demand, is_product_code, nonpositive
+from tillsight.functions.rules import demand_filter, is_cancellation, is_demand, is_product_code, nonpositive
 from tillsight.sources.invoice_lines import CANONICAL_COLUMNS, FEED_SCHEMA
 
 NO_MONTH = "1900-01-01"  # partition value for lines without an invoice date
@@ -67,7 +67,7 @@ def new_clean_lines(batch: DataFrame, lines_folder: str, batch_id: int) -> DataF
     """
     spark = batch.sparkSession
     clean = (
-        batch.filter(is_demand())
+        batch.filter(demand_filter())
         .groupBy(*CANONICAL_COLUMNS)
         .agg(F.min("received_at").alias("first_received_at"))
         .withColumn("invoice_month", _invoice_month())
