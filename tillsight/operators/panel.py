@@ -67,10 +67,14 @@ def period_demand(clean: DataFrame) -> DataFrame:
 
 
 def dense_panel(products: DataFrame, sums: DataFrame, lo: Column, hi: Column) -> DataFrame:
-    """Every product x every day in [lo, hi], quantity 0 where ``sums`` has no row."""
+    """Every product x every day in [lo, hi], quantity 0 where ``sums`` has no row.
+
+    ``sums`` must lie inside [lo, hi] (the span is taken from it).
+    """
     grid = products.select("stock_code", F.explode(F.sequence(lo, hi)).alias("date"), F.lit(0.0).alias("quantity"))
-    in_span = sums.filter((F.col("date") >= lo) & (F.col("date") <= hi))
-    return grid.unionByName(in_span).groupBy("stock_code", "date").agg(F.sum("quantity").alias("quantity"))
+    return grid.unionByName(sums.select("stock_code", "date", "quantity")).groupBy("stock_code", "date").agg(
+        F.sum("quantity").alias("quantity")
+    )
 
 
 def daily_panel(clean: DataFrame, n: int | None = TOP_N) -> DataFrame:
@@ -86,9 +90,8 @@ def daily_panel(clean: DataFrame, n: int | None = TOP_N) -> DataFrame:
         products = top_products(clean, n).select("stock_code")
         rows = restrict_to_top(clean, products)
     sums = daily_sums(rows)
-    lo = sums.agg(F.min("date")).scalar()
-    hi = sums.agg(F.max("date")).scalar()
-    return dense_panel(products, sums, lo, hi)
+    span = sums.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    return dense_panel(products, sums, span["lo"], span["hi"])
 
 
 def full_catalogue_panel(clean: DataFrame) -> DataFrame:

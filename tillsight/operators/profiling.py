@@ -99,8 +99,8 @@ def intermittency(raw: DataFrame, top_n: int = 50) -> DataFrame:
     demand = demand_rows(raw).select("stock_code", "quantity", F.to_date("invoice_date").alias("day"))
     totals = demand.groupBy("stock_code").agg(F.sum("quantity").alias("total"))
     top = totals.orderBy(F.desc("total"), F.asc("stock_code")).limit(top_n).select("stock_code")
-    lo = demand.agg(F.min("day")).scalar()
-    hi = demand.agg(F.max("day")).scalar()
+    span = demand.agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    lo, hi = span["lo"], span["hi"]
     span_days = F.datediff(hi, lo) + 1
     span_weeks = F.datediff(week_start(hi), week_start(lo)) / 7 + 1
     active = (
