@@ -22,7 +22,7 @@ def lines(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-# The seven invoice lines of the small reference example: two kept, five dropped.
+# Seven made-up invoice lines: two kept, five dropped.
 EXAMPLE = [
     ("489434", "85048", 12, 6.95, 1),
     ("489435", "79323P", 5, 2.10, None),

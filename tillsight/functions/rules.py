@@ -95,7 +95,7 @@ def source_period(ts: str | Column = "invoice_date") -> Column:
     )
 
 
-# The same rules in DuckDB SQL, for reference queries over a table of raw lines.
+# The same rules in DuckDB SQL, for checking the analyses against DuckDB over a table of raw lines.
 
 
 def nan_sql(expr: str) -> str:

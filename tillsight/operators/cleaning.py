@@ -50,9 +50,17 @@ def demand_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(demand_filter()).select(*CANONICAL_COLUMNS)
 
 
+def drop_exact_duplicates(lines: DataFrame) -> DataFrame:
+    """One copy of each line, compared on all eight canonical columns (nulls equal).
+
+    Planned as an aggregate on all columns, combined map-side before the shuffle.
+    """
+    return lines.dropDuplicates(list(CANONICAL_COLUMNS))
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Demand rows with each distinct line (all eight columns, nulls equal) kept once."""
-    return demand_rows(raw).dropDuplicates(list(CANONICAL_COLUMNS))
+    return drop_exact_duplicates(demand_rows(raw))
 
 
 def line_multiplicity(raw: DataFrame) -> DataFrame:
@@ -66,7 +74,16 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     Every rule depends only on the canonical columns, so all counts come from
     one pass over the distinct lines weighted by their copies.
     """
-    lines = line_multiplicity(raw)
+    return cleaning_report_of_lines(line_multiplicity(raw))
+
+
+def clean_from_lines(lines: DataFrame) -> DataFrame:
+    """Clean transactions from the distinct-lines table (no second deduplication)."""
+    return lines.filter(demand_filter()).select(*CANONICAL_COLUMNS)
+
+
+def cleaning_report_of_lines(lines: DataFrame) -> DataFrame:
+    """The cleaning report from the distinct lines with their copy counts."""
     c = F.col("copies")
     demand = is_demand()
     counts = lines.agg(

@@ -20,8 +20,8 @@ from tillsight.functions.rules import DEMAND_SQL
 from tillsight.operators.cleaning import demand_rows
 from tillsight.session import checkpoint_dir
 
-# Recency is counted in days up to this reference date (the day after trading ends).
-RFM_REFERENCE_DATE = dt.date(2011, 12, 10)
+# Recency is counted in days up to this as-of date (the day after trading ends).
+RFM_AS_OF = dt.date(2011, 12, 10)
 TILES = 5
 
 
@@ -53,21 +53,21 @@ def approx_country_orders(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def customer_rfm(raw: DataFrame, reference: dt.date = RFM_REFERENCE_DATE) -> DataFrame:
+def customer_rfm(raw: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Per identified customer: recency in days, distinct invoices and total spend."""
     rows = demand_rows(raw).filter(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id").agg(
-        F.datediff(F.lit(reference), F.to_date(F.max("invoice_date"))).cast("int").alias("recency_days"),
+        F.datediff(F.lit(as_of), F.to_date(F.max("invoice_date"))).cast("int").alias("recency_days"),
         F.count_distinct("invoice").cast("long").alias("frequency"),
         F.sum(_revenue()).cast("double").alias("monetary"),
     )
 
 
-def _scored_customers(raw: DataFrame, reference: dt.date) -> DataFrame:
+def _scored_customers(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """Every identified customer with its three quintile scores and its unrounded spend."""
     checkpoint_dir(raw.sparkSession)
     # Saved once: the three rankings then read the small customer table, not the raw lines.
-    base = customer_rfm(raw, reference).checkpoint(eager=True)
+    base = customer_rfm(raw, as_of).checkpoint(eager=True)
     cid = F.asc("customer_id")
     r = global_rank(base, [F.desc_nulls_last("recency_days"), cid], "r_rank", "n")
     f = global_rank(base.select("customer_id", "frequency"), [F.asc("frequency"), cid], "f_rank")
@@ -87,15 +87,15 @@ def _scored_customers(raw: DataFrame, reference: dt.date) -> DataFrame:
     )
 
 
-def rfm_scores(raw: DataFrame, k: int = 20, reference: dt.date = RFM_REFERENCE_DATE) -> DataFrame:
+def rfm_scores(raw: DataFrame, k: int = 20, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """RFM scores of the k biggest spenders (ties to the lower customer id)."""
-    scored = _scored_customers(raw, reference)
+    scored = _scored_customers(raw, as_of)
     return scored.orderBy(F.desc("_monetary_exact"), F.asc("customer_id")).limit(k).drop("_monetary_exact")
 
 
-def rfm_all_customers(raw: DataFrame, reference: dt.date = RFM_REFERENCE_DATE) -> DataFrame:
+def rfm_all_customers(raw: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """RFM quintile scores for every identified customer (5 = most recent, frequent, spending)."""
-    return _scored_customers(raw, reference).drop("_monetary_exact")
+    return _scored_customers(raw, as_of).drop("_monetary_exact")
 
 
 REVENUE_BY_COUNTRY_SQL = f"""

@@ -54,15 +54,23 @@ def calendar_features(date: str = "date") -> list:
     ]
 
 
+def lag_features(lags=LAGS) -> list:
+    """``lag_k``: the product's quantity exactly k days earlier."""
+    return [value_days_before("quantity", k).cast("double").alias(f"lag_{k}") for k in lags]
+
+
+def rolling_features(windows=ROLL_WINDOWS) -> list:
+    """``roll_mean_k``: mean of the k days before the date, null unless all k exist."""
+    return [trailing_mean("quantity", k).cast("double").alias(f"roll_mean_{k}") for k in windows]
+
+
 def build_features(panel: DataFrame, lags=LAGS, windows=ROLL_WINDOWS) -> DataFrame:
-    """Panel plus calendar, lag and trailing-mean columns; no row is dropped."""
+    """Panel plus calendar, lag and trailing-mean columns; no row is dropped.
+
+    One select, so all windows share one shuffle and one sort.
+    """
     return panel.select(
-        "stock_code",
-        "date",
-        "quantity",
-        *calendar_features(),
-        *[value_days_before("quantity", k).cast("double").alias(f"lag_{k}") for k in lags],
-        *[trailing_mean("quantity", k).cast("double").alias(f"roll_mean_{k}") for k in windows],
+        "stock_code", "date", "quantity", *calendar_features(), *lag_features(lags), *rolling_features(windows)
     )
 
 

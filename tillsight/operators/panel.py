@@ -66,12 +66,21 @@ def period_demand(clean: DataFrame) -> DataFrame:
     return by_day.unionByName(by_week)
 
 
+def calendar_grid(products: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """Every product with every day from lo to hi inclusive, quantity 0.
+
+    Generated per product row with ``explode(sequence(...))``: the grid's
+    size is products x days and nothing is broadcast or joined.
+    """
+    return products.select("stock_code", F.explode(F.sequence(lo, hi)).alias("date"), F.lit(0.0).alias("quantity"))
+
+
 def dense_panel(products: DataFrame, sums: DataFrame, lo: Column, hi: Column) -> DataFrame:
     """Every product x every day in [lo, hi], quantity 0 where ``sums`` has no row.
 
     ``sums`` must lie inside [lo, hi] (the span is taken from it).
     """
-    grid = products.select("stock_code", F.explode(F.sequence(lo, hi)).alias("date"), F.lit(0.0).alias("quantity"))
+    grid = calendar_grid(products, lo, hi)
     return grid.unionByName(sums.select("stock_code", "date", "quantity")).groupBy("stock_code", "date").agg(
         F.sum("quantity").alias("quantity")
     )

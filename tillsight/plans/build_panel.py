@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.cleaning import clean_transactions, cleaning_report
+from tillsight.operators.cleaning import clean_from_lines, cleaning_report_of_lines, line_multiplicity
 from tillsight.operators.panel import TOP_N, daily_panel
 from tillsight.sources.invoice_lines import EXPECTED_ROWS, integrity_check, read_invoice_lines
 from tillsight.sources.panel import write_panel
@@ -37,6 +37,9 @@ def build_demand_panel(
         "overwrite"
     ).json(os.path.join(target, "integrity"))
     raw = read_invoice_lines(spark, source)
-    cleaning_report(raw).write.mode("overwrite").json(os.path.join(target, "cleaning_report"))
-    panel = daily_panel(clean_transactions(raw), top_n)
-    return write_panel(panel, os.path.join(target, "panel"))
+    # The audit and the panel both need every distinct line: shuffle the raw lines once.
+    lines = line_multiplicity(raw).persist()
+    cleaning_report_of_lines(lines).write.mode("overwrite").json(os.path.join(target, "cleaning_report"))
+    stored = write_panel(daily_panel(clean_from_lines(lines), top_n), os.path.join(target, "panel"))
+    lines.unpersist()
+    return stored

@@ -315,7 +315,9 @@ def best_worst_series(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forecast_scorecard(spark: SparkSession, tables: str) -> DataFrame:
-    return scoring.forecast_scorecard(_scorable(spark, tables))
+    """The scorecard, stored as JSON with null fields kept and returned as read back."""
+    card = scoring.forecast_scorecard(_scorable(spark, tables))
+    return scoring.write_run_metrics(card, scratch_path(spark, "scorecard"))
 
 
 def write_run_metrics(spark: SparkSession, tables: str) -> DataFrame:
@@ -324,7 +326,7 @@ def write_run_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _panel_backtest_sql(panel_query: str) -> str:
-    """DuckDB reference: the baseline backtest over a dense panel defined by ``panel_query``."""
+    """DuckDB statement of the baseline backtest over a dense panel defined by ``panel_query``."""
     view = (
         "SELECT stock_code, date, quantity, "
         "CAST(date_diff('day', DATE '1970-01-01', date) AS BIGINT) AS epoch_days "
