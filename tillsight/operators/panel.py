@@ -3,7 +3,8 @@
 The dense panel is built without a join: every product gets its calendar of
 zero rows (``explode(sequence(...))``) and the sparse daily sums are added by
 one grouped aggregation over the union, one shuffle on (product, day). The
-top-N list has exactly N rows, so broadcasting it is safe at any data size.
+top-N list has exactly N rows: it is computed once and pushed into the scan
+as an IN filter, or broadcast when N is very large.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import week_start
 from tillsight.functions.rules import DEMAND_SQL
-from tillsight.operators.cleaning import clean_transactions
 
 TOP_N = 50
 
@@ -30,14 +30,29 @@ def top_products(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "stock_code", "total_quantity")
 
 
-def restrict_to_top(rows: DataFrame, top: DataFrame) -> DataFrame:
-    """Keep rows of the listed products (a broadcast semi join; the list has N rows)."""
-    return rows.join(F.broadcast(top.select("stock_code")), "stock_code", "left_semi").select(*rows.columns)
+# Up to this many top products are passed to scans as a literal IN list.
+LITERAL_LIST_LIMIT = 10000
+
+
+def restrict_to_top(rows: DataFrame, top: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of the top products and the product list itself.
+
+    The list has at most n rows, so for moderate n it is collected once and
+    applied as an IN filter that Spark pushes into the Parquet scan; for a
+    very large n it stays a DataFrame and is applied as a broadcast semi join.
+    """
+    if n <= LITERAL_LIST_LIMIT:
+        codes = [r["stock_code"] for r in top.select("stock_code").collect()]
+        products = rows.sparkSession.createDataFrame([(c,) for c in codes], "stock_code string")
+        return rows.filter(F.col("stock_code").isin(codes)), products
+    products = top.select("stock_code")
+    kept = rows.join(F.broadcast(products), "stock_code", "left_semi").select(*rows.columns)
+    return kept, products
 
 
 def top_product_lines(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     """Clean lines of the n best-selling products, undated rows included."""
-    return restrict_to_top(clean, top_products(clean, n))
+    return restrict_to_top(clean, top_products(clean, n), n)[0]
 
 
 def daily_sums(clean: DataFrame) -> DataFrame:
@@ -96,11 +111,11 @@ def daily_panel(clean: DataFrame, n: int | None = TOP_N) -> DataFrame:
         products = clean.select("stock_code").distinct()
         rows = clean
     else:
-        products = top_products(clean, n).select("stock_code")
-        rows = restrict_to_top(clean, products)
-    sums = daily_sums(rows)
-    span = sums.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    return dense_panel(products, sums, span["lo"], span["hi"])
+        rows, products = restrict_to_top(clean, top_products(clean, n), n)
+    # min and max ignore copies, so Catalyst can drop the deduplication under them.
+    day = F.to_date("invoice_date")
+    span = rows.agg(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
+    return dense_panel(products, daily_sums(rows), span["lo"], span["hi"])
 
 
 def full_catalogue_panel(clean: DataFrame) -> DataFrame:
@@ -108,10 +123,6 @@ def full_catalogue_panel(clean: DataFrame) -> DataFrame:
     return daily_panel(clean, None)
 
 
-def build_panel_from_raw(raw: DataFrame, n: int | None = TOP_N) -> DataFrame:
-    return daily_panel(clean_transactions(raw), n)
-
-
 CLEAN_CTE_SQL = f"""clean AS (
   SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
   FROM invoice_lines WHERE {DEMAND_SQL}

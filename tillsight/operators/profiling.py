@@ -24,11 +24,10 @@ from tillsight.functions.rules import (
 from tillsight.operators.cleaning import demand_rows
 
 
-def raw_profile(raw: DataFrame) -> DataFrame:
-    """Size, time range and the shares of the main kinds of dirt; shares divide by all rows."""
+def raw_profile_exprs() -> list:
     n = F.count(F.lit(1))
     cancel = is_cancellation()
-    return raw.agg(
+    return [
         n.alias("rows"),
         F.min("invoice_date").alias("first_ts"),
         F.max("invoice_date").alias("last_ts"),
@@ -39,7 +38,12 @@ def raw_profile(raw: DataFrame) -> DataFrame:
         F.count_if(cancel & (F.col("quantity") < 0)).alias("cancellations_negative"),
         ratio(F.count_if(F.col("price") == 0), n).alias("zero_price_share"),
         ratio(F.count_if(F.col("price") < 0), n).alias("negative_price_share"),
-    )
+    ]
+
+
+def raw_profile(raw: DataFrame) -> DataFrame:
+    """Size, time range and the shares of the main kinds of dirt; shares divide by all rows."""
+    return raw.agg(*raw_profile_exprs())
 
 
 def _revenue():
@@ -48,19 +52,23 @@ def _revenue():
     return F.when(~F.isnan(p), F.col("quantity") * p)
 
 
-def non_product_share(raw: DataFrame) -> DataFrame:
-    """Share of rows, distinct codes and share of positive revenue held by non-product codes."""
+def non_product_share_exprs() -> list:
     non_product = ~is_product_code()
     rev = _revenue()
     positive_rev = F.when(rev > 0, rev)
-    return raw.agg(
+    return [
         ratio(F.count_if(non_product), F.count(F.lit(1))).alias("non_product_row_share"),
         (
             F.count_distinct(F.when(non_product, F.col("stock_code")))
             + F.max(F.when(F.col("stock_code").isNull(), 1).otherwise(0))
         ).cast("long").alias("distinct_non_product_codes"),
         ratio(F.sum(F.when(non_product, positive_rev)), F.sum(positive_rev)).alias("non_product_revenue_share"),
-    )
+    ]
+
+
+def non_product_share(raw: DataFrame) -> DataFrame:
+    """Share of rows, distinct codes and share of positive revenue held by non-product codes."""
+    return raw.agg(*non_product_share_exprs())
 
 
 def top_non_product_codes(raw: DataFrame, k: int = 15) -> DataFrame:
@@ -80,14 +88,18 @@ def top_non_product_codes(raw: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def demand_retention(raw: DataFrame) -> DataFrame:
-    """Rows passing the four demand rules, their share of raw rows and distinct products."""
+def demand_retention_exprs() -> list:
     demand = is_demand()
-    return raw.agg(
+    return [
         F.count_if(demand).alias("demand_rows"),
         ratio(F.count_if(demand), F.count(F.lit(1))).alias("demand_share"),
         F.count_distinct(F.when(demand, F.col("stock_code"))).cast("long").alias("distinct_products"),
-    )
+    ]
+
+
+def demand_retention(raw: DataFrame) -> DataFrame:
+    """Rows passing the four demand rules, their share of raw rows and distinct products."""
+    return raw.agg(*demand_retention_exprs())
 
 
 def intermittency(raw: DataFrame, top_n: int = 50) -> DataFrame:

@@ -37,15 +37,24 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def profile_transactions(raw: DataFrame) -> DataFrame:
-    """Data-quality and demand-shape profile of raw invoice lines."""
+    """Data-quality and demand-shape profile of raw invoice lines.
+
+    The three whole-table profiles are one aggregate (one scan); the three
+    selections from it are identical subplans, so Spark reuses its exchange.
+    """
     series = daily_total.daily_total(raw)
+    groups = {
+        "raw_profile": profiling.raw_profile_exprs(),
+        "non_product_share": profiling.non_product_share_exprs(),
+        "demand_retention": profiling.demand_retention_exprs(),
+    }
+    whole = raw.agg(*[e for exprs in groups.values() for e in exprs])
+    names = {g: raw.agg(*exprs).columns for g, exprs in groups.items()}
     return _union(
         [
-            to_long(profiling.raw_profile(raw), "raw_profile"),
-            to_long(profiling.non_product_share(raw), "non_product_share"),
+            *[to_long(whole.select(*cols), g) for g, cols in names.items()],
             to_long(profiling.top_non_product_codes(raw), "top_non_product_codes", ["rank", "stock_code"]),
             to_long(cleaning.duplicate_profile(raw), "duplicate_profile"),
-            to_long(profiling.demand_retention(raw), "demand_retention"),
             to_long(profiling.intermittency(raw), "intermittency", ["grain"]),
             to_long(daily_total.demand_autocorr(series), "demand_autocorr"),
             to_long(daily_total.weekday_profile(series), "weekday_profile", ["weekday"]),
