@@ -66,15 +66,17 @@ def new_clean_lines(batch: DataFrame, lines_folder: str, batch_id: int) -> DataF
     month) and returns them as stored.
     """
     spark = batch.sparkSession
+    demand = batch.filter(demand_filter())
     clean = (
-        batch.filter(demand_filter())
-        .groupBy(*CANONICAL_COLUMNS)
+        demand.groupBy(*CANONICAL_COLUMNS)
         .agg(F.min("received_at").alias("first_received_at"))
         .withColumn("invoice_month", _invoice_month())
     )
     history = _committed(spark, lines_folder, LINES_SCHEMA, batch_id)
     if history is not None:
-        months = [r["m"] for r in clean.select(F.col("invoice_month").alias("m")).distinct().collect()]
+        # Copies share the invoice date, so only the months this batch touches can hold them
+        # (at most one row per calendar month reaches the driver).
+        months = [r["m"] for r in demand.select(_invoice_month().alias("m")).distinct().collect()]
         seen = history.filter(F.col("invoice_month").isin(months)).select(*CANONICAL_COLUMNS)
         same = [clean[c].eqNullSafe(seen[c]) for c in CANONICAL_COLUMNS]
         clean = clean.join(seen, same, "left_anti")
@@ -94,7 +96,9 @@ def start_clean_lines(feed: DataFrame, sink: str, checkpoint: str, available_now
     lines = os.path.join(sink, "lines")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         new_clean_lines(batch, lines, batch_id)
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -121,6 +125,7 @@ def start_daily_demand(feed: DataFrame, table: str, checkpoint: str, available_n
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         new = new_clean_lines(batch, lines, batch_id).filter(F.col("invoice_date").isNotNull())
         delta = new.groupBy("stock_code", F.to_date("invoice_date").alias("date")).agg(
             F.sum("quantity").cast("double").alias("delta")
@@ -135,6 +140,7 @@ def start_daily_demand(feed: DataFrame, table: str, checkpoint: str, available_n
             "stock_code", "date", (F.coalesce("old", F.lit(0.0)) + F.col("delta")).alias("quantity")
         )
         upserted.write.mode("overwrite").parquet(os.path.join(daily, f"batch_id={batch_id}"))
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -175,6 +181,7 @@ def start_cleaning_report(feed: DataFrame, table: str, checkpoint: str, availabl
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         new = new_clean_lines(batch, lines, batch_id)
         raw_counts = batch.agg(
             F.count(F.lit(1)).alias("raw_rows"),
@@ -197,6 +204,7 @@ def start_cleaning_report(feed: DataFrame, table: str, checkpoint: str, availabl
             counts = {c: counts[c] + prev[c] for c in REPORT_COUNTS}
         row = spark.createDataFrame([tuple(int(counts[c]) for c in REPORT_COUNTS)], REPORT_SCHEMA)
         row.write.mode("overwrite").parquet(os.path.join(report, f"batch_id={batch_id}"))
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
