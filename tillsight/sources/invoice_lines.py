@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.functions.rules import source_period, valid_price
+from tillsight.functions.rules import nan_sql, source_period, valid_price
 
 # The eight canonical columns of an invoice line, in their stored types.
 CANONICAL_COLUMNS = (
@@ -110,3 +110,13 @@ def integrity_check(
                 f"{row['row_count']} rows where {expected_rows} were expected"
             )
     return verdict
+
+
+LOAD_TRANSACTIONS_SQL = f"""
+SELECT invoice, stock_code, description, CAST(quantity AS DOUBLE) AS quantity, invoice_date AS invoice_ts,
+       CAST(CASE WHEN {nan_sql('price')} THEN NULL ELSE price END AS DECIMAL(18, 3)) AS price,
+       customer_id, country,
+       CASE WHEN invoice_date < TIMESTAMP '2010-12-01 00:00:00' THEN 'Year 2009-2010' ELSE 'Year 2010-2011' END
+         AS source_period
+FROM invoice_lines
+"""
