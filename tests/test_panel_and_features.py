@@ -103,3 +103,22 @@ def test_top_products_tie_goes_to_lower_code(spark):
     ts = dt.datetime(2010, 1, 1)
     clean = clean_rows(spark, [("20002", 5, ts), ("20001", 5, ts), ("20003", 1, ts)])
     assert [r.stock_code for r in panel.top_products(clean, 1).collect()] == ["20001"]
+
+
+def test_panel_laws_on_stored_lines(spark, data_dir):
+    import os
+
+    from tillsight.operators import cleaning
+    from tillsight.sources.invoice_lines import read_invoice_lines
+
+    raw = read_invoice_lines(spark, os.path.join(data_dir, "sf0.001", "invoice_lines.parquet"))
+    clean = cleaning.clean_transactions(raw)
+    top = panel.daily_panel(clean, 50)
+    shape = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("stock_code").alias("products"),
+                    F.count_distinct("date").alias("days"), F.sum("quantity").alias("total")).first()
+    assert shape.rows == shape.products * shape.days and shape.products == 50
+    codes = [r.stock_code for r in panel.top_products(clean, 50).collect()]
+    dated = clean.filter(F.col("stock_code").isin(codes) & F.col("invoice_date").isNotNull())
+    assert shape.total == dated.agg(F.sum("quantity")).first()[0]
+    span = dated.agg(F.datediff(F.max(F.to_date("invoice_date")), F.min(F.to_date("invoice_date"))) + 1).first()[0]
+    assert shape.days == span
