@@ -68,17 +68,21 @@ def daily_sums(clean: DataFrame) -> DataFrame:
 def period_demand(clean: DataFrame) -> DataFrame:
     """Sparse sums per product and day, and per product and Monday-start week.
 
-    The weekly sums are rolled up from the daily ones, so the clean lines are
-    scanned and shuffled once.
+    Each dated clean line is counted once in its day and once in its week and
+    both grains are summed by one aggregation, so the clean lines are
+    deduplicated and shuffled once.
     """
-    days = daily_sums(clean)
-    by_day = days.select(F.lit("day").alias("grain"), "stock_code", F.col("date").alias("period_start"), "quantity")
-    by_week = (
-        days.groupBy("stock_code", week_start("date").alias("period_start"))
-        .agg(F.sum("quantity").alias("quantity"))
-        .select(F.lit("week").alias("grain"), "stock_code", "period_start", "quantity")
+    day = F.to_date("invoice_date")
+    periods = F.array(
+        F.struct(F.lit("day").alias("grain"), day.alias("period_start")),
+        F.struct(F.lit("week").alias("grain"), week_start(day).alias("period_start")),
+    )
+    return (
+        clean.filter(F.col("invoice_date").isNotNull())
+        .select("stock_code", "quantity", F.explode(periods).alias("p"))
+        .groupBy(F.col("p.grain").alias("grain"), "stock_code", F.col("p.period_start").alias("period_start"))
+        .agg(F.sum("quantity").cast("double").alias("quantity"))
     )
-    return by_day.unionByName(by_week)
 
 
 def calendar_grid(products: DataFrame, lo: Column, hi: Column) -> DataFrame:
@@ -96,9 +100,10 @@ def dense_panel(products: DataFrame, sums: DataFrame, lo: Column, hi: Column) ->
     ``sums`` must lie inside [lo, hi] (the span is taken from it).
     """
     grid = calendar_grid(products, lo, hi)
-    return grid.unionByName(sums.select("stock_code", "date", "quantity")).groupBy("stock_code", "date").agg(
-        F.sum("quantity").alias("quantity")
-    )
+    # Partitioned by product: the aggregation needs no further shuffle, and neither do the
+    # per-product windows that usually follow. A product holds at most one row per day.
+    combined = grid.unionByName(sums.select("stock_code", "date", "quantity")).repartition("stock_code")
+    return combined.groupBy("stock_code", "date").agg(F.sum("quantity").alias("quantity"))
 
 
 def daily_panel(clean: DataFrame, n: int | None = TOP_N) -> DataFrame:

@@ -106,34 +106,34 @@ def intermittency(raw: DataFrame, top_n: int = 50) -> DataFrame:
     """Mean and median share of zero days and zero weeks among the top sellers.
 
     Demand rows keep their copies. No dense grid is built: a product's zero
-    share is 1 - active periods / span periods, computed from sparse sums.
+    share is 1 - active periods / span periods. The top list (top_n codes) is
+    computed once and pushed into the scan; both grains are counted in one
+    aggregation.
     """
+    spark = raw.sparkSession
     demand = demand_rows(raw).select("stock_code", "quantity", F.to_date("invoice_date").alias("day"))
     totals = demand.groupBy("stock_code").agg(F.sum("quantity").alias("total"))
-    top = totals.orderBy(F.desc("total"), F.asc("stock_code")).limit(top_n).select("stock_code")
+    codes = [r["stock_code"] for r in totals.orderBy(F.desc("total"), F.asc("stock_code")).limit(top_n).collect()]
     span = demand.agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
-    lo, hi = span["lo"], span["hi"]
-    span_days = F.datediff(hi, lo) + 1
-    span_weeks = F.datediff(week_start(hi), week_start(lo)) / 7 + 1
+    periods = F.array(
+        F.struct(F.lit("daily").alias("grain"), F.col("day").alias("period")),
+        F.struct(F.lit("weekly").alias("grain"), week_start("day").alias("period")),
+    )
     active = (
-        demand.filter(F.col("day").isNotNull())
-        .join(F.broadcast(top), "stock_code", "left_semi")
-        .groupBy("stock_code")
-        .agg(
-            F.count_distinct("day").alias("active_days"),
-            F.count_distinct(week_start("day")).alias("active_weeks"),
-        )
+        demand.filter(F.col("stock_code").isin(codes) & F.col("day").isNotNull())
+        .select("stock_code", F.explode(periods).alias("p"))
+        .groupBy(F.col("p.grain").alias("grain"), "stock_code")
+        .agg(F.count_distinct("p.period").alias("active"))
     )
-    shares = top.join(active, "stock_code", "left").select(
-        (1 - F.coalesce("active_days", F.lit(0)) / span_days).alias("daily"),
-        (1 - F.coalesce("active_weeks", F.lit(0)) / span_weeks).alias("weekly"),
+    grid = spark.createDataFrame([(g, c) for g in ("daily", "weekly") for c in codes], "grain string, stock_code string")
+    span_periods = F.when(
+        F.col("grain") == "daily", F.datediff(span["hi"], span["lo"]) + 1
+    ).otherwise(F.datediff(week_start(span["hi"]), week_start(span["lo"])) / 7 + 1)
+    shares = grid.join(active, ["grain", "stock_code"], "left").select(
+        "grain", (1 - F.coalesce("active", F.lit(0)) / span_periods).alias("share")
     )
-    long = shares.select(F.explode(F.array(
-        F.struct(F.lit("daily").alias("grain"), F.col("daily").alias("share")),
-        F.struct(F.lit("weekly").alias("grain"), F.col("weekly").alias("share")),
-    )).alias("g")).select("g.grain", "g.share")
     # At most top_n shares per grain, so an exact in-task median is bounded.
-    return long.groupBy("grain").agg(
+    return shares.groupBy("grain").agg(
         F.avg("share").cast("double").alias("mean_zero_share"),
         F.median("share").cast("double").alias("median_zero_share"),
     )
