@@ -34,7 +34,7 @@ LINE_COLUMNS_DDL = (
     "price double, customer_id bigint, country string, first_received_at timestamp_ntz"
 )
 LINES_SCHEMA = LINE_COLUMNS_DDL + ", batch_id int, invoice_month date"
-DAILY_SCHEMA = "stock_code string, date date, quantity double, batch_id int"
+DAILY_SCHEMA = "stock_code string, date date, quantity double, batch_id int, month date"
 
 
 def read_line_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -129,17 +129,23 @@ def start_daily_demand(feed: DataFrame, table: str, checkpoint: str, available_n
         new = new_clean_lines(batch, lines, batch_id).filter(F.col("invoice_date").isNotNull())
         delta = new.groupBy("stock_code", F.to_date("invoice_date").alias("date")).agg(
             F.sum("quantity").cast("double").alias("delta")
-        )
+        ).withColumn("month", month_start("date"))
         before = _committed(spark, daily, DAILY_SCHEMA, batch_id)
         if before is not None:
-            current = before.groupBy("stock_code", "date").agg(F.max_by("quantity", "batch_id").alias("old"))
+            # Versions are partitioned by month: read only the months this batch touches.
+            months = [r["month"] for r in delta.select("month").distinct().collect()]
+            current = (
+                before.filter(F.col("month").isin(months))
+                .groupBy("stock_code", "date")
+                .agg(F.max_by("quantity", "batch_id").alias("old"))
+            )
             delta = delta.join(current, ["stock_code", "date"], "left")
         else:
             delta = delta.withColumn("old", F.lit(0.0))
         upserted = delta.select(
-            "stock_code", "date", (F.coalesce("old", F.lit(0.0)) + F.col("delta")).alias("quantity")
+            "stock_code", "date", (F.coalesce("old", F.lit(0.0)) + F.col("delta")).alias("quantity"), "month"
         )
-        upserted.write.mode("overwrite").parquet(os.path.join(daily, f"batch_id={batch_id}"))
+        upserted.write.mode("overwrite").partitionBy("month").parquet(os.path.join(daily, f"batch_id={batch_id}"))
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -198,9 +204,9 @@ def start_cleaning_report(feed: DataFrame, table: str, checkpoint: str, availabl
         # Both are one-row aggregates; the running totals are one row of eight counts.
         counts = {**raw_counts.first().asDict(), **clean_counts.first().asDict()}
         before = _committed(spark, report, REPORT_SCHEMA + ", batch_id int", batch_id)
-        if before is not None and before.take(1):
-            last = before.agg(F.max("batch_id")).scalar()
-            prev = before.filter(F.col("batch_id") == last).first().asDict()
+        latest = before.orderBy(F.desc("batch_id")).limit(1).collect() if before is not None else []
+        if latest:
+            prev = latest[0].asDict()
             counts = {c: counts[c] + prev[c] for c in REPORT_COUNTS}
         row = spark.createDataFrame([tuple(int(counts[c]) for c in REPORT_COUNTS)], REPORT_SCHEMA)
         row.write.mode("overwrite").parquet(os.path.join(report, f"batch_id={batch_id}"))
