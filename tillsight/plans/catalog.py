@@ -325,18 +325,18 @@ def write_run_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return scoring.write_run_metrics(card, scratch_path(spark, "run-metrics"))
 
 
-def _panel_backtest_sql(panel_query: str) -> str:
+def _panelbacktest_sql(panel_query: str) -> str:
     """DuckDB statement of the baseline backtest over a dense panel defined by ``panel_query``."""
     view = (
         "SELECT stock_code, date, quantity, "
         "CAST(date_diff('day', DATE '1970-01-01', date) AS BIGINT) AS epoch_days "
         f"FROM ({panel_query})"
     )
-    return backtest._backtest_sql(view) + (
+    return backtest.backtest_sql(view) + (
         "SELECT stock_code, n_points, scale, mae_baseline, mae_baseline / scale AS mase_baseline "
         "FROM s WHERE scale > 0 AND n_points > 0"
     )
 
 
-BASELINE_BACKTEST_FROM_RAW_SQL = _panel_backtest_sql(panel.BUILD_DEMAND_PANEL_SQL)
-CATALOGUE_BASELINE_BACKTEST_SQL = _panel_backtest_sql(panel.FULL_CATALOGUE_PANEL_SQL)
+BASELINE_BACKTEST_FROM_RAW_SQL = _panelbacktest_sql(panel.BUILD_DEMAND_PANEL_SQL)
+CATALOGUE_BASELINE_BACKTEST_SQL = _panelbacktest_sql(panel.FULL_CATALOGUE_PANEL_SQL)
