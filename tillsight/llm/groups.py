@@ -9,26 +9,30 @@ from pyspark.sql import functions as F
 from tillsight.llm.storage import saved
 
 
-def block_pairs(members: DataFrame, group: str, item: str, block_rows: int = 128) -> DataFrame:
+def block_pairs(members: DataFrame, group: str, item: str, block_rows: int = 256, keep_own: bool = False) -> DataFrame:
     """Spread each group over pairs of blocks so that every two of its items meet in at least one pair.
 
     A group of g items is cut by hash into blocks of ``block_rows`` items, or the square root of g if that is
-    more, so no task ever holds a whole large group. Adds the columns ``low`` and ``high``, the pair's blocks.
+    more, so no task ever holds a whole large group. Adds the columns ``low`` and ``high``, the pair's blocks. With
+    ``keep_own`` each block is also paired with itself, and ``own`` tells an item's block: for counts, where two items
+    of one block must not be counted in several pairs.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("group_rows"))
     blocks = F.ceil(F.col("group_rows") / F.greatest(F.lit(block_rows), F.sqrt("group_rows"))).cast("int")
     own = F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own_block"))
+        F.sequence(F.lit(0), F.col("blocks") - 1)
+        if keep_own
+        else F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
     )
     return (
         members.join(sizes, group)
         .withColumn("blocks", blocks)
-        .withColumn("own_block", own)
+        .withColumn("own", own)
         .withColumn("other", F.explode(others))
-        .withColumn("low", F.least("own_block", "other"))
-        .withColumn("high", F.greatest("own_block", "other"))
-        .drop("group_rows", "blocks", "own_block", "other")
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .drop("group_rows", "blocks", "other", *([] if keep_own else ["own"]))
     )
 
 

@@ -27,9 +27,11 @@ from tillsight.llm.storage import saved
 #: The sketch has 2**20 counters at any corpus size (4 MB): a shingle in over 0.1 % of the texts stands out.
 SKETCH_COUNTERS = 1 << 20
 SKETCH_PARTS = 64
-MOST_MATCHES = 8
-#: Verifying a candidate costs about as much as this many prefix matches.
-VERIFY_COST = 8.0
+MOST_MATCHES = 24
+#: Sending one more prefix shingle costs about as much as this many estimated candidates.
+SEND_COST = 8.0
+#: A filter of 2**25 bits (4 MB, at any corpus size) tells most texts without candidates before they are sent.
+FILTER_BITS = 1 << 25
 
 
 def _sketch(texts: DataFrame, width: int) -> np.ndarray:
@@ -66,8 +68,12 @@ def _sketch(texts: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(zlib.decompress(parts[k]), dtype=np.uint32) for k in range(SKETCH_PARTS)])
 
 
-def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
-    """The shingles by which a text meets its candidates, and how many of them a similar text must share."""
+def _prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """A text's first shingles in the global order, and how many of them a similar text must share.
+
+    If m of them count as matches, the prefix has ``size - needed + m`` shingles, and at most
+    ``(sum of their text counts) / m`` other texts can be candidates.
+    """
     n = len(shingles)
     if not n:
         return shingles, 1
@@ -75,8 +81,8 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int
     order = np.argsort(seen, kind="stable")
     needed = -(-percent * n // 100)
     matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
-    others = np.cumsum(np.maximum(seen[order[: n - needed + matches[-1]]] - 2 * usual, 0))[n - needed + matches - 1]
-    best = int(matches[np.argmin(others * (1 + VERIFY_COST / matches))])
+    meets = np.cumsum(seen[order[: n - needed + matches[-1]]], dtype=np.float64)[n - needed + matches - 1]
+    best = int(matches[np.argmin(meets / matches + SEND_COST * matches)])
     return shingles[order[: n - needed + best]], best
 
 
@@ -105,6 +111,35 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return counts.astype(np.int64)
 
 
+def _filter(nodes: DataFrame) -> np.ndarray:
+    """Bits that are set for every node in the table, and for few others while the table is small."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS, dtype=bool)
+        for batch in batches:
+            bits[batch.column(0).to_numpy() % FILTER_BITS] = True
+        yield from _packed_bits(bits)
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                bits |= np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+        yield from _packed_bits(np.unpackbits(bits, bitorder="little").astype(bool))
+
+    found = nodes.mapInArrow(mark, "bits binary").repartition(8).mapInArrow(unite, "bits binary").collect()
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in found:
+        bits |= np.frombuffer(zlib.decompress(row.bits), dtype=np.uint8)
+    return bits
+
+
+def _packed_bits(bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if bits.any():
+        packed = zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)
+        yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], names=["bits"])
+
+
 def near_duplicate_components(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -117,78 +152,72 @@ def near_duplicate_components(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketch = _sketch(texts.select("text"), shingle_words)
-    usual = float(sketch.mean())
-    shared_sketch = spark.sparkContext.broadcast(sketch)
+    counts = spark.sparkContext.broadcast(_sketch(texts.select("text"), shingle_words))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_arrays.string_buffers(batch.column(1))
             for first, last in text_arrays.slices(bounds):
-                sizes, nodes, found = [], [], []
-                for shingles in text_arrays.shingle_sets(data, bounds[first : last + 1], shingle_words):
-                    sizes.append(len(shingles))
-                    nodes.append(_node(shingles) if len(shingles) else None)
-                    found.append(_prefix(shingles, shared_sketch.value, usual, percent)[0].view(np.int64))
+                sets = list(text_arrays.shingle_sets(data, bounds[first : last + 1], shingle_words))
+                found = [_prefix(shingles, counts.value, percent) for shingles in sets]
+                # Texts that share m shingles of prefixes made for m matches also share one of those made for one.
+                firsts = [prefix[: len(prefix) - matches + 1] for prefix, matches in found]
+                ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, last - first),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(nodes, pa.int64()),
-                        pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found)),
+                        pa.array([len(shingles) for shingles in sets], pa.int64()),
+                        pa.array([_node(shingles) if len(shingles) else None for shingles in sets], pa.int64()),
+                        pa.array([matches for _, matches in found], pa.int32()),
+                        pa.array([prefix.astype(np.uint32).tobytes() for prefix, _ in found], pa.binary()),
+                        pa.ListArray.from_arrays(ends, np.concatenate(firsts).view(np.int64)),
                     ],
-                    names=["id", "n_shingles", "node", "prefix"],
+                    names=["id", "n_shingles", "node", "matches", "prefix", "firsts"],
                 )
 
-    entries = saved(texts.mapInArrow(prefixes, "id long, n_shingles long, node long, prefix array<long>"), "prefixes")
+    schema = "id long, n_shingles long, node long, matches int, prefix binary, firsts array<long>"
+    entries = saved(texts.mapInArrow(prefixes, schema), "prefixes")
     keyed = entries.where("node is not null")
-    postings = (
-        keyed.dropDuplicates(["node"]).select("node", F.explode("prefix").alias("shingle")).repartition("shingle")
-    )
+    postings = keyed.select("node", F.explode("firsts").alias("shingle")).repartition("shingle")
     first = postings.groupBy("shingle").agg(F.min("node").alias("group"), F.max("node").alias("last")).where("group < last")
-    members = saved(postings.join(first, "shingle").select("group", "node").distinct(), "members")
+    members = postings.join(first, "shingle").select("group", "node").distinct()
+
+    def share_enough(rows: pd.DataFrame) -> pd.DataFrame:
+        matches = rows["matches"].to_numpy()
+        enough = _shared([np.frombuffer(x, dtype=np.uint32) for x in rows["prefix"]]) >= np.minimum(matches[:, None], matches[None, :])
+        np.fill_diagonal(enough, False)
+        return rows.loc[enough.any(axis=1), ["group", "low", "high", "node"]]
+
+    blocks = ["group", "low", "high"]
+    one_each = keyed.select("node", "matches", "prefix").dropDuplicates(["node"])
+    candidates = saved(
+        block_pairs(members, "group", "node").join(one_each, "node").groupBy(blocks).applyInPandas(share_enough, "group long, low int, high int, node long"),
+        "candidates",
+    )
+    wanted = spark.sparkContext.broadcast(_filter(candidates.select("node")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_arrays.string_buffers(batch.column(1))
+            data, bounds = text_arrays.string_buffers(batch.column(0))
             for low, high in text_arrays.slices(bounds):
-                rows = []
-                for wanted, shingles in zip(batch.column(0)[low:high].to_pylist(), text_arrays.shingle_sets(data, bounds[low : high + 1], shingle_words)):
-                    if len(shingles) and _node(shingles) == wanted:  # another row may have the same id
-                        chosen, matches = _prefix(shingles, shared_sketch.value, usual, percent)
-                        rows.append((wanted, matches, chosen.tobytes(), shingles.tobytes()))
-                columns = list(zip(*rows)) or [[]] * 4
+                rows = [(_node(s), s) for s in text_arrays.shingle_sets(data, bounds[low : high + 1], shingle_words) if len(s)]
+                rows = [(node, s.tobytes()) for node, s in rows if wanted.value[(node % FILTER_BITS) >> 3] >> (node & 7) & 1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
-                    names=["node", "matches", "prefix", "shingles"],
+                    [pa.array([node for node, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.binary())],
+                    names=["node", "shingles"],
                 )
 
-    wanted = members.select("node").distinct().join(keyed.groupBy("node").agg(F.min("id").alias("wanted_id")), "node")
-    contents = (
-        texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")))
-        .select("node", "text")
-        .mapInArrow(sets, "node long, matches int, prefix binary, shingles binary")
-        .dropDuplicates(["node"])
-    )
-
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        matches = rows["matches"].to_numpy()
-        prefix = [np.frombuffer(x, dtype=np.uint64) for x in rows["prefix"]]
-        candidates = _shared(prefix) >= np.minimum(matches[:, None], matches[None, :])
-        np.fill_diagonal(candidates, False)
-        some = np.flatnonzero(candidates.any(axis=1))
-        if not len(some):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        shingles = [np.frombuffer(rows["shingles"].iloc[k], dtype=np.uint64) for k in some]
+        shingles = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"]]
         sizes, common = np.array([len(s) for s in shingles]), _shared(shingles)
         similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        a, b = spanning_links(similar & candidates[np.ix_(some, some)])
-        nodes = rows["node"].to_numpy()[some]
+        np.fill_diagonal(similar, False)
+        a, b = spanning_links(similar)
+        nodes = rows["node"].to_numpy()
         return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
 
-    links = (
-        block_pairs(members, "group", "node").join(contents, "node").groupBy("group", "low", "high").applyInPandas(verify, "a long, b long")
-    )
+    contents = texts.select("text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
+    links = candidates.join(contents, "node").groupBy(blocks).applyInPandas(verify, "a long, b long")
     components = connected_components(links)
     nodes = keyed.groupBy("node").agg(F.min("id").alias("least")).join(components, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
