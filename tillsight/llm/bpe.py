@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tillsight.llm import text_arrays
 
 #: Words whose encoding a worker remembers; beyond this it forgets them all and starts again.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 #: Neighbouring token pairs whose compatibility a worker remembers, in a table of this many slots.
 PAIR_SLOTS = 1 << 20
 
@@ -43,6 +44,8 @@ def _byte_symbols() -> dict[int, str]:
 class WordEncoder:
     """Splits texts into words and encodes each new word once."""
 
+    decodes = True
+
     def __init__(self, tokenizer_json: str):
         content = json.loads(tokenizer_json)
         model = content["model"]
@@ -143,10 +146,11 @@ class WordEncoder:
             new = list(words)
         plain = [word for word in new if word not in self.special]
         for word, ids in zip(plain, self.encode_words(plain) if plain else []):
-            self.ids[word] = np.array(ids, dtype="<i4").tobytes()
-            self.decoded[word] = " ".join([self.pieces[number] for number in ids])
+            self.ids[word] = array("i", ids).tobytes()
+            if self.decodes:
+                self.decoded[word] = " ".join([self.pieces[number] for number in ids])
         for word in set(new) & set(self.special):
-            self.ids[word], self.decoded[word] = np.array([self.special[word]], dtype="<i4").tobytes(), word
+            self.ids[word], self.decoded[word] = array("i", [self.special[word]]).tobytes(), word
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[str]]]:
         """For each text, its token ids and its words; null counts as empty."""

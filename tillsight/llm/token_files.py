@@ -37,6 +37,8 @@ READ_IDS = 1 << 20
 class LibraryEncoder(WordEncoder):
     """Has the tokenizers library encode each new word; a word's ids don't depend on its neighbours."""
 
+    decodes = False
+
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
         self.library = Tokenizer.from_str(tokenizer_json)
