@@ -22,21 +22,21 @@ def lines(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-# Seven made-up invoice lines: two kept, five dropped.
+# Made-up invoice lines: two kept, five dropped.
 EXAMPLE = [
-    ("489434", "85048", 12, 6.95, 1),
-    ("489435", "79323P", 5, 2.10, None),
-    ("C489436", "85048", -3, 6.95, 1),
-    ("489437", "85048", -2, 6.95, 1),
-    ("489438", "POST", 1, 18.00, 1),
-    ("489439", "85048", 4, 0.00, 1),
-    ("489434", "85048", 12, 6.95, 1),
+    ("C700003", "40512", -6, 1.25, 31),
+    ("700001", "40512B", 3, 4.75, None),
+    ("700004", "40777", 9, 0.00, 52),
+    ("700002", "40512", 24, 1.25, 31),
+    ("700005", "VOUCHER", 2, 10.00, 31),
+    ("700002", "40512", 24, 1.25, 31),
+    ("700006", "40777", -1, 2.50, 52),
 ]
 
 
 def test_clean_keeps_real_demand_once(spark):
     clean = cleaning.clean_transactions(lines(spark, EXAMPLE)).collect()
-    assert sorted(r["invoice"] for r in clean) == ["489434", "489435"]
+    assert sorted(r["invoice"] for r in clean) == ["700001", "700002"]
 
 
 def test_cleaning_report_counts(spark):

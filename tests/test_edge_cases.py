@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from tillsight.operators import backtest, customers, daily_total, profiling, scoring
+from tillsight.operators import backtest, customers, daily_total, panel_analytics, profiling, scoring
+from tillsight.plans import build_panel
 from tillsight.sources.invoice_lines import RAW_SCHEMA
 
 
@@ -65,3 +66,26 @@ def test_negative_and_zero_prices_and_many_service_codes(spark):
     top = profiling.top_non_product_codes(df).collect()
     assert len(top) == 15 and [r.rank for r in top] == list(range(1, 16))
     assert [r.stock_code for r in top] == sorted(codes)[:15]
+
+
+def test_equal_spend_is_a_tie(spark):
+    """0.10 + 0.20 and 0.30 are the same money, so the lower customer comes first."""
+    when = dt.datetime(2011, 12, 1)
+    rows = [("1", "12345", 1, when, 0.10, 1), ("2", "12345", 1, when, 0.20, 1), ("3", "12345", 1, when, 0.30, 2)]
+    assert [r.customer_id for r in customers.rfm_scores(raw_lines(spark, rows)).collect()] == [1, 2]
+
+
+def test_percentages_round_halves_away_from_zero(spark):
+    """23 zero days of 80 are exactly 28.75 %."""
+    start = dt.date(2011, 1, 1)
+    rows = [("40512", start + dt.timedelta(days=7 * k), 0.0 if k < 23 else 1.0) for k in range(80)]
+    panel = spark.createDataFrame(rows, "stock_code string, date date, quantity double")
+    assert tuple(panel_analytics.zero_rate_summary(panel).first()) == (28.8, 28.8, 28.8)
+    assert panel_analytics.panel_weekday_demand(panel).first().pct_zero_days == 28.8
+
+
+def test_panel_build_refuses_a_wrong_row_count(spark, scratch):
+    when = dt.datetime(2011, 12, 1)
+    raw_lines(spark, [("1", "12345", 1, when, 0.10, 1)]).write.parquet(f"{scratch}/lines")
+    with pytest.raises(ValueError, match="1 rows where 2 were expected"):
+        build_panel.build_demand_panel(spark, f"{scratch}/lines", f"{scratch}/out", expected_rows=2)

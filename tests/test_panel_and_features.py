@@ -14,12 +14,12 @@ START = dt.date(2010, 1, 1)  # a Friday
 
 
 def two_series(spark, days=21):
-    """Products 10001 (level 10) and 10002 (level 100): level + day index, 0 on Saturdays."""
+    """Products 10001 (level 10) and 10002 (level 100): steps of 3 that start again every fifth day, 0 on Sundays."""
     rows = []
     for code, level in (("10001", 10), ("10002", 100)):
         for i in range(days):
             d = START + dt.timedelta(days=i)
-            rows.append((code, d, 0.0 if d.weekday() == 5 else float(level + i)))
+            rows.append((code, d, 0.0 if d.weekday() == 6 else float(level + 3 * (i % 5))))
     return spark.createDataFrame(rows, "stock_code string, date date, quantity double")
 
 
@@ -27,8 +27,8 @@ def test_seasonal_naive(spark):
     out = {(r.stock_code, r.date): r.pred_baseline for r in features.seasonal_naive(two_series(spark)).collect()}
     assert out[("10001", START + dt.timedelta(days=7))] == 10.0
     assert out[("10001", START)] is None
-    saturdays = [v for (c, d), v in out.items() if d.weekday() == 5 and v is not None]
-    assert saturdays and all(v == 0.0 for v in saturdays)
+    sundays = [v for (c, d), v in out.items() if d.weekday() == 6 and v is not None]
+    assert sundays and all(v == 0.0 for v in sundays)
 
 
 def test_split_and_scale(spark):
@@ -53,7 +53,7 @@ def test_features(spark):
     day0 = f[("10001", START)]
     assert day0.weekofyear == 53 and day0.dayofweek == 4 and day0.is_saturday == 0 and day0.month == 1
     assert all(f[("10001", START + dt.timedelta(days=i))].roll_mean_7 is None for i in range(7))
-    assert f[("10001", START + dt.timedelta(days=7))].roll_mean_7 == pytest.approx(80 / 7)
+    assert f[("10001", START + dt.timedelta(days=7))].roll_mean_7 == pytest.approx(87 / 7)
     assert all(r.lag_28 is None and r.roll_mean_28 is None for r in f.values())
     # No value crosses between the two products.
     assert f[("10002", START)].lag_1 is None

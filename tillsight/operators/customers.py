@@ -26,7 +26,8 @@ TILES = 5
 
 
 def _revenue():
-    return F.col("quantity") * F.col("price")
+    """A line's money as a decimal, so that sums are exact and equal in any order."""
+    return F.col("quantity").cast("decimal(18,0)") * F.col("price").try_cast("decimal(20,6)")
 
 
 def revenue_by_country(raw: DataFrame, k: int = 15) -> DataFrame:
@@ -59,7 +60,7 @@ def customer_rfm(raw: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     return rows.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.to_date(F.max("invoice_date"))).cast("int").alias("recency_days"),
         F.count_distinct("invoice").cast("long").alias("frequency"),
-        F.sum(_revenue()).cast("double").alias("monetary"),
+        F.sum(_revenue()).alias("monetary"),
     )
 
 
@@ -99,7 +100,8 @@ def rfm_all_customers(raw: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
 
 
 REVENUE_BY_COUNTRY_SQL = f"""
-SELECT country, CAST(round(CAST(sum(quantity * price) AS DECIMAL(38, 9)), 0) AS DOUBLE) AS revenue,
+SELECT country, CAST(round(sum(CAST(quantity AS DECIMAL(18, 0)) * TRY_CAST(price AS DECIMAL(20, 6))), 0) AS DOUBLE)
+         AS revenue,
        count(DISTINCT invoice) AS orders
 FROM invoice_lines WHERE {DEMAND_SQL}
 GROUP BY country ORDER BY revenue DESC, country LIMIT 15
@@ -107,7 +109,8 @@ GROUP BY country ORDER BY revenue DESC, country LIMIT 15
 
 _RFM_BASE_SQL = f"""
 WITH tx AS (
-  SELECT customer_id, invoice, invoice_date, quantity * price AS revenue
+  SELECT customer_id, invoice, invoice_date,
+         CAST(quantity AS DECIMAL(18, 0)) * TRY_CAST(price AS DECIMAL(20, 6)) AS revenue
   FROM invoice_lines WHERE {DEMAND_SQL} AND customer_id IS NOT NULL
 ),
 agg AS (
@@ -118,7 +121,7 @@ agg AS (
 ),
 scored AS (
   SELECT customer_id, recency_days, frequency,
-         CAST(round(CAST(m_exact AS DECIMAL(38, 9)), 2) AS DOUBLE) AS monetary, m_exact,
+         CAST(round(m_exact, 2) AS DOUBLE) AS monetary, m_exact,
          CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, customer_id) AS INTEGER) AS r_score,
          CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
          CAST(ntile(5) OVER (ORDER BY m_exact, customer_id) AS INTEGER) AS m_score

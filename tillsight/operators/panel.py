@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import week_start
 from tillsight.functions.rules import DEMAND_SQL
+from tillsight.session import checkpoint_dir
 
 TOP_N = 50
 
@@ -30,29 +31,20 @@ def top_products(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "stock_code", "total_quantity")
 
 
-# Up to this many top products are passed to scans as a literal IN list.
-LITERAL_LIST_LIMIT = 10000
-
-
-def restrict_to_top(rows: DataFrame, top: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+def restrict_to_top(rows: DataFrame, top: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of the top products and the product list itself.
 
-    The list has at most n rows, so for moderate n it is collected once and
-    applied as an IN filter that Spark pushes into the Parquet scan; for a
-    very large n it stays a DataFrame and is applied as a broadcast semi join.
+    The list is saved once, as both results need it. It is applied as a semi
+    join, for which Spark picks a broadcast or a shuffle by the list's size.
     """
-    if n <= LITERAL_LIST_LIMIT:
-        codes = [r["stock_code"] for r in top.select("stock_code").collect()]
-        products = rows.sparkSession.createDataFrame([(c,) for c in codes], "stock_code string")
-        return rows.filter(F.col("stock_code").isin(codes)), products
-    products = top.select("stock_code")
-    kept = rows.join(F.broadcast(products), "stock_code", "left_semi").select(*rows.columns)
-    return kept, products
+    checkpoint_dir(rows.sparkSession)
+    products = top.select("stock_code").checkpoint(eager=True)
+    return rows.join(products, "stock_code", "left_semi").select(*rows.columns), products
 
 
 def top_product_lines(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     """Clean lines of the n best-selling products, undated rows included."""
-    return restrict_to_top(clean, top_products(clean, n), n)[0]
+    return restrict_to_top(clean, top_products(clean, n))[0]
 
 
 def daily_sums(clean: DataFrame) -> DataFrame:
@@ -116,7 +108,7 @@ def daily_panel(clean: DataFrame, n: int | None = TOP_N) -> DataFrame:
         products = clean.select("stock_code").distinct()
         rows = clean
     else:
-        rows, products = restrict_to_top(clean, top_products(clean, n), n)
+        rows, products = restrict_to_top(clean, top_products(clean, n))
     # min and max ignore copies, so Catalyst can drop the deduplication under them.
     day = F.to_date("invoice_date")
     span = rows.agg(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()

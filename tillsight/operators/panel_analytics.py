@@ -28,36 +28,41 @@ def panel_shape(panel: DataFrame) -> DataFrame:
     )
 
 
+def _zero_percent():
+    """Percent of rows with quantity 0, from counts: a share that is scaled up later can land just below a half."""
+    return ratio(100 * F.count_if(F.col("quantity") == 0), F.count(F.lit(1)))
+
+
 def panel_weekday_demand(panel: DataFrame) -> DataFrame:
     """Per weekday (full name, Monday first): mean, total and percent of zero product-days."""
     per = panel.groupBy(weekday("date").alias("wd"), weekday_name("date").alias("weekday")).agg(
         F.avg("quantity").alias("avg_qty"),
         F.sum("quantity").alias("total_qty"),
-        F.avg(F.when(F.col("quantity") == 0, 1.0).otherwise(0.0)).alias("zero_share"),
+        _zero_percent().alias("pct_zero"),
     )
     return per.orderBy("wd").select(
         "weekday",
         round_half_away("avg_qty", 2).alias("avg_qty"),
         round_half_away("total_qty", 0).alias("total_qty"),
-        round_half_away(F.col("zero_share") * 100, 1).alias("pct_zero_days"),
+        round_half_away("pct_zero", 1).alias("pct_zero_days"),
     )
 
 
 def product_zero_rates(panel: DataFrame) -> DataFrame:
-    """Per product: the share of its rows with quantity 0."""
+    """Per product: the share and the percent of its rows with quantity 0."""
     return panel.groupBy("stock_code").agg(
-        F.avg(F.when(F.col("quantity") == 0, 1.0).otherwise(0.0)).alias("zero_rate")
+        F.avg(F.when(F.col("quantity") == 0, 1.0).otherwise(0.0)).alias("zero_rate"), _zero_percent().alias("pct_zero")
     )
 
 
 def zero_rate_summary(panel: DataFrame) -> DataFrame:
     """Median, minimum and maximum per-product zero-day share, as percents (1 dp)."""
     rates = product_zero_rates(panel)
-    median = exact_median(rates, "zero_rate")
-    return rates.agg(F.min("zero_rate").alias("lo"), F.max("zero_rate").alias("hi")).select(
-        round_half_away(median * 100, 1).alias("median_pct_zero_days"),
-        round_half_away(F.col("lo") * 100, 1).alias("min_pct_zero_days"),
-        round_half_away(F.col("hi") * 100, 1).alias("max_pct_zero_days"),
+    median = exact_median(rates, "pct_zero")
+    return rates.agg(F.min("pct_zero").alias("lo"), F.max("pct_zero").alias("hi")).select(
+        round_half_away(median, 1).alias("median_pct_zero_days"),
+        round_half_away("lo", 1).alias("min_pct_zero_days"),
+        round_half_away("hi", 1).alias("max_pct_zero_days"),
     )
 
 
@@ -166,15 +171,15 @@ SELECT count(*) AS rows, count(DISTINCT stock_code) AS products, min(date) AS fi
 PANEL_WEEKDAY_DEMAND_SQL = f"""
 WITH {_P}
 SELECT dayname(date) AS weekday, {_r("avg(quantity)", 2)} AS avg_qty, {_r("sum(quantity)", 0)} AS total_qty,
-       {_r("100.0 * avg(CASE WHEN quantity = 0 THEN 1.0 ELSE 0.0 END)", 1)} AS pct_zero_days
+       {_r("CAST(100 * count(*) FILTER (quantity = 0) AS DOUBLE) / count(*)", 1)} AS pct_zero_days
 FROM p GROUP BY dayname(date), isodow(date) ORDER BY isodow(date)
 """
 
 ZERO_RATE_SUMMARY_SQL = f"""
 WITH {_P},
-z AS (SELECT stock_code, avg(CASE WHEN quantity = 0 THEN 1.0 ELSE 0.0 END) AS zero_rate FROM p GROUP BY 1)
-SELECT {_r("100.0 * median(zero_rate)", 1)} AS median_pct_zero_days, {_r("100.0 * min(zero_rate)", 1)}
-       AS min_pct_zero_days, {_r("100.0 * max(zero_rate)", 1)} AS max_pct_zero_days FROM z
+z AS (SELECT stock_code, CAST(100 * count(*) FILTER (quantity = 0) AS DOUBLE) / count(*) AS pct FROM p GROUP BY 1)
+SELECT {_r("median(pct)", 1)} AS median_pct_zero_days, {_r("min(pct)", 1)}
+       AS min_pct_zero_days, {_r("max(pct)", 1)} AS max_pct_zero_days FROM z
 """
 
 PANEL_LEADERS_SQL = f"""

@@ -30,16 +30,23 @@ def build_demand_panel(
 
     ``target`` is a folder: the panel goes to ``target/panel`` and the audit to
     ``target/integrity`` and ``target/cleaning_report``. Returns the panel as
-    read back from storage. Raises when the integrity check fails.
+    read back from storage. Raises when the integrity check fails, or when the
+    cleaning pass has not read every row that the table's files hold.
     """
     # Column names come from the file footer; the scan itself uses the fixed schema.
-    integrity_check(spark.read.parquet(source), expected_rows=expected_rows, strict=True).write.mode(
-        "overwrite"
-    ).json(os.path.join(target, "integrity"))
+    table = spark.read.parquet(source)
+    integrity_check(table, expected_rows=expected_rows, strict=True).write.mode("overwrite").json(
+        os.path.join(target, "integrity")
+    )
     raw = read_invoice_lines(spark, source)
     # The audit and the panel both need every distinct line: shuffle the raw lines once.
     lines = line_multiplicity(raw).persist()
-    cleaning_report_of_lines(lines).write.mode("overwrite").json(os.path.join(target, "cleaning_report"))
+    report_path = os.path.join(target, "cleaning_report")
+    cleaning_report_of_lines(lines).write.mode("overwrite").json(report_path)
+    # The files' footers know how many rows there are; cleaning must have seen them all.
+    seen, stored_rows = spark.read.json(report_path).first()["raw_rows"], table.count()
+    if seen != stored_rows:
+        raise ValueError(f"cleaning read {seen} rows where the table has {stored_rows}")
     stored = write_panel(daily_panel(clean_from_lines(lines), top_n), os.path.join(target, "panel"))
     lines.unpersist()
     return stored
