@@ -5,10 +5,8 @@ Each function takes a SparkSession and a folder holding ``invoice_lines``,
 as a DataFrame. Jobs that store results write them under the session's
 shared checkpoint folder (``spark.checkpoint.dir``).
 
-The backtests here run the boosted model with ``CATALOG_BOOST`` (15 trees at
-rate 0.3): every boosting round is a few Spark jobs, so the full 400-tree
-schedule of ``BoostParams()`` is for scheduled runs, not interactive ones.
-Pass ``params`` to choose.
+The backtests here fit the boosted model with the settings of ``BoostParams()``
+unless ``params`` says otherwise.
 """
 
 from __future__ import annotations
@@ -35,8 +33,6 @@ from tillsight.session import scratch_path
 from tillsight.sources import invoice_lines as lines_source
 from tillsight.sources import panel as panel_source
 
-CATALOG_BOOST = BoostParams(n_trees=15, learning_rate=0.3)
-
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return lines_source.read_invoice_lines(spark, os.path.join(tables, "invoice_lines.parquet"))
@@ -172,7 +168,7 @@ def catalogue_baseline_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return backtest.baseline_backtest(full)
 
 
-def raw_to_backtest(spark: SparkSession, tables: str, params: BoostParams = CATALOG_BOOST) -> DataFrame:
+def raw_to_backtest(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
     return backtest_job.raw_to_backtest(spark, _lines_path(tables), scratch_path(spark, "raw-backtest"), params)
 
 
@@ -275,15 +271,15 @@ def stand_in_forecast_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return backtest.stand_in_forecast_evaluation(_panel(spark, tables))
 
 
-def fit_forecast_model(spark: SparkSession, tables: str, params: BoostParams = CATALOG_BOOST) -> DataFrame:
+def fit_forecast_model(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
     return backtest_job.fit_forecast_model(_panel(spark, tables), params)
 
 
-def backtest_per_series(spark: SparkSession, tables: str, params: BoostParams = CATALOG_BOOST) -> DataFrame:
+def backtest_per_series(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
     return backtest_job.backtest_per_series(_panel(spark, tables), params)
 
 
-def evaluate_backtest(spark: SparkSession, tables: str, params: BoostParams = CATALOG_BOOST) -> DataFrame:
+def evaluate_backtest(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
     return backtest_job.evaluate_backtest(_panel(spark, tables), scratch_path(spark, "backtest"), params)
 
 
