@@ -13,6 +13,7 @@ vocabulary entries of the ids with blanks, as such files without a decoder ask f
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -56,7 +57,10 @@ class WordEncoder:
         self.rules = [tuple(pair) for pair in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(self.rules)}
         self.byte_symbols = _byte_symbols()
-        self.find_words = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.find_words = regex.compile(pattern).findall
+        # The same pattern for lower-case ASCII texts, which takes half the time.
+        self.find_ascii_words = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.proposals = ahocorasick.Automaton()
         for piece, number in self.vocabulary.items():
@@ -132,10 +136,10 @@ class WordEncoder:
         return found
 
     def _plain_words(self, text: str) -> list[str]:
-        if not text.isascii():
-            # Each letter is lowered by itself, so a sigma at a word's end stays an ordinary one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.find_words(text.lower())
+        if text.isascii():
+            return self.find_ascii_words(text.lower())
+        # Each letter is lowered by itself, so a sigma at a word's end stays an ordinary one.
+        return self.find_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def learn(self, words: set[str]) -> None:
         """Remember ids (as 32-bit integers in bytes) and decoded text of the words that are new."""

@@ -11,6 +11,7 @@ set bits (int64) | 64-byte tail: magic, bytes per id, low bits per end, document
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ class LibraryEncoder(WordEncoder):
 
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
