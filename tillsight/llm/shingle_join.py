@@ -182,16 +182,16 @@ def near_duplicate_components(
     first = postings.groupBy("shingle").agg(F.min("node").alias("group"), F.max("node").alias("last")).where("group < last")
     members = postings.join(first, "shingle").select("group", "node").distinct()
 
-    def share_enough(rows: pd.DataFrame) -> pd.DataFrame:
+    def share_enough(rows: pa.Table) -> pa.Table:
         matches = rows["matches"].to_numpy()
-        enough = _shared([np.frombuffer(x, dtype=np.uint32) for x in rows["prefix"]]) >= np.minimum(matches[:, None], matches[None, :])
+        enough = _shared([np.frombuffer(x, dtype=np.uint32) for x in rows["prefix"].to_pylist()]) >= np.minimum(matches[:, None], matches[None, :])
         np.fill_diagonal(enough, False)
-        return rows.loc[enough.any(axis=1), ["group", "low", "high", "node"]]
+        return rows.select(["group", "low", "high", "node"]).filter(pa.array(enough.any(axis=1)))
 
     blocks = ["group", "low", "high"]
     one_each = keyed.select("node", "matches", "prefix").dropDuplicates(["node"])
     candidates = saved(
-        block_pairs(members, "group", "node").join(one_each, "node").groupBy(blocks).applyInPandas(share_enough, "group long, low int, high int, node long"),
+        block_pairs(members, "group", "node").join(one_each, "node").groupBy(blocks).applyInArrow(share_enough, "group long, low int, high int, node long"),
         "candidates",
     )
     wanted = spark.sparkContext.broadcast(_filter(candidates.select("node")))
@@ -207,17 +207,17 @@ def near_duplicate_components(
                     names=["node", "shingles"],
                 )
 
-    def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        shingles = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"]]
+    def verify(rows: pa.Table) -> pa.Table:
+        shingles = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"].to_pylist()]
         sizes, common = np.array([len(s) for s in shingles]), _shared(shingles)
         similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
         np.fill_diagonal(similar, False)
         a, b = spanning_links(similar)
         nodes = rows["node"].to_numpy()
-        return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
+        return pa.table({"a": nodes[a], "b": nodes[b]})
 
     contents = texts.select("text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
-    links = candidates.join(contents, "node").groupBy(blocks).applyInPandas(verify, "a long, b long")
+    links = candidates.join(contents, "node").groupBy(blocks).applyInArrow(verify, "a long, b long")
     components = connected_components(links)
     nodes = keyed.groupBy("node").agg(F.min("id").alias("least")).join(components, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
