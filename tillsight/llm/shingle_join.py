@@ -2,8 +2,8 @@
 
 Each text's shingles are put in one global order, rare ones first. Two similar texts then share at least m
 shingles among their first ``size - needed + m`` ones. Texts whose first shingles are common, and would meet
-many candidates, take a longer prefix (a larger m) and are verified only against texts that share as many of
-its shingles. How common a shingle is comes from a count sketch over all texts.
+many candidates, take a longer prefix (a larger m). The longer the prefixes of two texts, the fewer shingles are
+left unseen, so the more of them the two must share before they are verified. How common a shingle is comes from a count sketch over all texts.
 
 The join looks for groups, not for all pairs: identical shingle sets are one node, texts that share a prefix
 shingle meet in blocks of bounded size, and each block reports only links that connect it.
@@ -11,13 +11,14 @@ shingle meet in blocks of bounded size, and each block reports only links that c
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm import text_arrays
@@ -111,6 +112,18 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return counts.astype(np.int64)
 
 
+def _with_similar_sizes(members: DataFrame, percent: int) -> DataFrame:
+    """Group members for which their group holds another one of a similar enough size.
+
+    Sizes are counted in bands, four to the largest ratio that similar texts can have, so a group of any size has
+    few of them.
+    """
+    members = members.withColumn("band", F.floor(4 * F.log("n_shingles") / math.log(101 / percent)))
+    nearby = Window.partitionBy("group").orderBy("band").rangeBetween(-4, 4)
+    bands = members.groupBy("group", "band").count().withColumn("nearby", F.sum("count").over(nearby))
+    return members.join(bands.where("nearby > 1"), ["group", "band"], "left_semi").select("group", "node")
+
+
 def _filter(nodes: DataFrame) -> np.ndarray:
     """Bits that are set for every node in the table, and for few others while the table is small."""
 
@@ -162,36 +175,41 @@ def near_duplicate_components(
                 found = [_prefix(shingles, counts.value, percent) for shingles in sets]
                 # Texts that share m shingles of prefixes made for m matches also share one of those made for one.
                 firsts = [prefix[: len(prefix) - matches + 1] for prefix, matches in found]
+                short = [np.unique(prefix.astype(np.uint32)) for prefix, _ in found]
                 ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, last - first),
                         pa.array([len(shingles) for shingles in sets], pa.int64()),
                         pa.array([_node(shingles) if len(shingles) else None for shingles in sets], pa.int64()),
-                        pa.array([matches for _, matches in found], pa.int32()),
-                        pa.array([prefix.astype(np.uint32).tobytes() for prefix, _ in found], pa.binary()),
+                        pa.array([prefix.tobytes() for prefix in short], pa.binary()),
                         pa.ListArray.from_arrays(ends, np.concatenate(firsts).view(np.int64)),
                     ],
-                    names=["id", "n_shingles", "node", "matches", "prefix", "firsts"],
+                    names=["id", "n_shingles", "node", "prefix", "firsts"],
                 )
 
-    schema = "id long, n_shingles long, node long, matches int, prefix binary, firsts array<long>"
+    schema = "id long, n_shingles long, node long, prefix binary, firsts array<long>"
     entries = saved(texts.mapInArrow(prefixes, schema), "prefixes")
     keyed = entries.where("node is not null")
     postings = keyed.select("node", F.explode("firsts").alias("shingle")).repartition("shingle")
     first = postings.groupBy("shingle").agg(F.min("node").alias("group"), F.max("node").alias("last")).where("group < last")
-    members = postings.join(first, "shingle").select("group", "node").distinct()
+    sizes = keyed.select("node", "n_shingles").distinct()
+    members = saved(postings.join(first, "shingle").select("group", "node").distinct().join(sizes, "node"), "members")
 
     def share_enough(rows: pa.Table) -> pa.Table:
-        matches = rows["matches"].to_numpy()
-        enough = _shared([np.frombuffer(x, dtype=np.uint32) for x in rows["prefix"].to_pylist()]) >= np.minimum(matches[:, None], matches[None, :])
+        prefixes = [np.frombuffer(x, dtype=np.uint32) for x in rows["prefix"].to_pylist()]
+        sizes, common = rows["n_shingles"].to_numpy(), _shared(prefixes)
+        # Where one of two prefixes ends first, all that its text shares up to there is in both prefixes.
+        unseen = sizes - np.array([len(prefix) for prefix in prefixes])
+        most = np.minimum(common + np.maximum(unseen[:, None], unseen[None, :]), np.minimum(sizes[:, None], sizes[None, :]))
+        enough = (common > 0) & ((100 + percent) * most >= percent * (sizes[:, None] + sizes[None, :]))
         np.fill_diagonal(enough, False)
         return rows.select(["group", "low", "high", "node"]).filter(pa.array(enough.any(axis=1)))
 
     blocks = ["group", "low", "high"]
-    one_each = keyed.select("node", "matches", "prefix").dropDuplicates(["node"])
+    one_each = keyed.select("node", "n_shingles", "prefix").dropDuplicates(["node"])
     candidates = saved(
-        block_pairs(members, "group", "node").join(one_each, "node").groupBy(blocks).applyInArrow(share_enough, "group long, low int, high int, node long"),
+        block_pairs(_with_similar_sizes(members, percent), "group", "node").join(one_each, "node").groupBy(blocks).applyInArrow(share_enough, "group long, low int, high int, node long"),
         "candidates",
     )
     wanted = spark.sparkContext.broadcast(_filter(candidates.select("node")))
