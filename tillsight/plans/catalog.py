@@ -21,14 +21,16 @@ from tillsight.operators import (
     customers,
     daily_total,
     features,
+    outliers,
     panel,
     panel_analytics,
     profiling,
     scoring,
+    weekly_backtest,
 )
 from tillsight.operators.boosting import BoostParams
 from tillsight.plans import backtest as backtest_job
-from tillsight.plans import build_panel, reports
+from tillsight.plans import build_panel, forecast, reports
 from tillsight.session import scratch_path
 from tillsight.sources import invoice_lines as lines_source
 from tillsight.sources import panel as panel_source
@@ -76,6 +78,10 @@ def clean_transactions(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.clean_transactions(_lines(spark, tables))
 
 
+def flag_demand_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    return outliers.flag_demand_outliers(clean_transactions(spark, tables))
+
+
 def cleaning_report(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.cleaning_report(_lines(spark, tables))
 
@@ -267,6 +273,10 @@ def baseline_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return backtest.baseline_backtest(_panel(spark, tables))
 
 
+def weekly_panel_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    return weekly_backtest.weekly_panel_backtest(_panel(spark, tables))
+
+
 def stand_in_forecast_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return backtest.stand_in_forecast_evaluation(_panel(spark, tables))
 
@@ -283,6 +293,10 @@ def evaluate_backtest(spark: SparkSession, tables: str, params: BoostParams | No
     return backtest_job.evaluate_backtest(_panel(spark, tables), scratch_path(spark, "backtest"), params)
 
 
+def forecast_next_week(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
+    return forecast.forecast_next_week(_panel(spark, tables), params)
+
+
 # A stored scored holdout.
 
 
