@@ -68,3 +68,18 @@ def test_cleaning_report_equals_batch_report(spark, scratch):
     got = line_feed.read_cleaning_report(spark, sink).first().asDict()
     expected = cleaning.cleaning_report(_all_rows(spark).select(*RAW_SCHEMA.fieldNames())).first().asDict()
     assert got == expected
+
+
+def test_intermittency_follows_the_span_and_survives_a_half_finished_batch(spark, scratch):
+    feed_dir, sink = os.path.join(scratch, "feed"), os.path.join(scratch, "sink")
+    _write_feed(spark, feed_dir, BATCHES[:2])
+    _run(spark, line_feed.start_intermittency, feed_dir, sink)
+    got = {r.stock_code: (r.active_days, r.span_days) for r in line_feed.read_intermittency(spark, sink).collect()}
+    assert got == {"12345": (1, 2), "22222": (2, 2), "33333": (0, 2)}
+    # A made-up leftover of the next batch, as if it had been stopped before its offset was committed.
+    leftover = spark.createDataFrame([("12345", dt.date(2010, 3, 10), dt.date(2010, 3, 1))], "stock_code string, date date, month date")
+    leftover.write.partitionBy("month").parquet(os.path.join(sink, "active_days", "batch_id=2"))
+    _write_feed(spark, feed_dir, BATCHES[2:])
+    _run(spark, line_feed.start_intermittency, feed_dir, sink)
+    got = {r.stock_code: (r.active_days, r.zero_days, r.zero_share) for r in line_feed.read_intermittency(spark, sink).collect()}
+    assert got == {"12345": (2, 8, 0.8), "22222": (2, 8, 0.8), "33333": (0, 10, 1.0)}

@@ -34,6 +34,7 @@ LINE_COLUMNS_DDL = (
     "price double, customer_id bigint, country string, first_received_at timestamp_ntz"
 )
 LINES_SCHEMA = LINE_COLUMNS_DDL + ", batch_id int, invoice_month date"
+ACTIVE_DAYS_SCHEMA = "stock_code string, date date, batch_id int, month date"
 DAILY_SCHEMA = "stock_code string, date date, quantity double, batch_id int, month date"
 
 
@@ -153,6 +154,45 @@ def start_daily_demand(feed: DataFrame, table: str, checkpoint: str, available_n
     return writer.start()
 
 
+def read_intermittency(spark: SparkSession, table: str) -> DataFrame:
+    """Per product: days with demand, days without, and their share of all days that the feed has covered so far."""
+    days = spark.read.schema(ACTIVE_DAYS_SCHEMA).parquet(os.path.join(table, "active_days"))
+    span = days.agg(F.coalesce(F.date_diff(F.max("date"), F.min("date")) + 1, F.lit(0)).cast("long")).scalar()
+    active = days.groupBy("stock_code").agg(F.count("date").alias("active_days")).withColumn("span_days", span)
+    zero_days = F.col("span_days") - F.col("active_days")
+    return active.withColumn("zero_days", zero_days).withColumn(
+        "zero_share", F.try_divide(F.col("zero_days").cast("double"), F.col("span_days").cast("double"))
+    )
+
+
+def start_intermittency(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the days on which each product had demand; every day is stored once, however many lines it has.
+
+    A product whose lines have no date is stored with a null day, so that it appears with no active day.
+    """
+    folder = os.path.join(table, "active_days")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        demand = batch.filter(demand_filter())
+        days = demand.select("stock_code", F.to_date("invoice_date").alias("date"), _invoice_month().alias("month")).distinct()
+        days.persist()
+        before = _committed(spark, folder, ACTIVE_DAYS_SCHEMA, batch_id)
+        new = days
+        if before is not None:
+            # At most one row per calendar month reaches the driver.
+            months = [r["month"] for r in days.select("month").distinct().collect()]
+            seen = before.filter(F.col("month").isin(months))
+            same = [days["stock_code"] == seen["stock_code"], days["date"].eqNullSafe(seen["date"])]
+            new = days.join(seen, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("month").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+        days.unpersist()
+
+    writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 REPORT_COUNTS = (
     "raw_rows",
     "cancellations",
