@@ -2,9 +2,10 @@
 
 Two strings are similar if they share three-letter subsequences; each one counts less the wider it is spread. The
 kernel is approximated by its values at a few landmark strings (Nystroem), which are picked from the labelled
-texts: fragments that many toxic and no clean texts hold. A linear machine separates passages with insults from
-the most similar passages of clean texts. Its weights over the landmarks add up to one weight per subsequence, so a
-whole text is scored in one pass over its bytes, and its worst passage decides.
+texts: fragments that are far more frequent in toxic than in clean texts. A linear machine separates passages with
+insults from the most similar passages of clean texts. Its weights over the landmarks add up to one weight per
+subsequence, so a whole text is scored in one pass over its bytes. Its worst passage decides together with how densely
+such passages stand, as a long clean text may hold an insult's letters once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ PASSAGE = 10
 #: Most labelled texts of either kind that the machine is fitted on, and most landmarks.
 TRAINING_TEXTS = 1_500
 MOST_LANDMARKS = 64
+#: How much more frequent than in clean texts a landmark must be in toxic ones.
+TIMES_MORE_FREQUENT = 5
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -49,15 +52,20 @@ def _subsequences(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([codes for codes, _ in found]), np.concatenate([np.full(len(codes), worth) for codes, worth in found])
 
 
-def worst_passages(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The highest passage score of each text, and where that passage starts (relative to the first text)."""
+def passage_scores(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The score of the passage that starts at each byte of the given texts."""
     low, high = int(bounds[0]), int(bounds[-1])
-    data, bounds = data[low:high], bounds - low
+    data = data[low:high]
     at = np.zeros(len(data), dtype=np.float32)
     for codes, worth in _codes(data):
         at += np.float32(worth) * weights[codes]
     running = np.concatenate([[0.0], np.cumsum(at, dtype=np.float64), np.full(PASSAGE, np.sum(at, dtype=np.float64))])
-    passages = running[PASSAGE : PASSAGE + len(data)] - running[: len(data)]
+    return running[PASSAGE : PASSAGE + len(data)] - running[: len(data)]
+
+
+def worst_passages(passages: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest passage score of each text, and where that passage starts (relative to the first text)."""
+    bounds = bounds - int(bounds[0])
     worst, place = np.full(len(bounds) - 1, -np.inf), np.zeros(len(bounds) - 1, dtype=np.int64)
     full = np.flatnonzero(np.diff(bounds))
     if len(full):
@@ -68,28 +76,43 @@ def worst_passages(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) ->
     return worst, place
 
 
+def text_signs(data: np.ndarray, bounds: np.ndarray, weights: np.ndarray, limit: float) -> np.ndarray:
+    """For each text, its worst passage's score, and by how much its passages exceed ``limit`` on average."""
+    passages = passage_scores(data, bounds, weights)
+    excess = np.concatenate([[0.0], np.cumsum(np.maximum(passages - limit, 0))])[bounds - int(bounds[0])]
+    worst, _ = worst_passages(passages, bounds)
+    return np.column_stack([np.where(np.isfinite(worst), worst, 0), np.diff(excess) / np.maximum(np.diff(bounds), 1)])
+
+
 def _fragments(text: str) -> set[str]:
     return {text[k : k + length] for length in (4, 5) for k in range(len(text) - length + 1)}
 
 
 def pick_landmarks(toxic: list[str], clean: list[str]) -> list[str]:
-    """Fragments of four or five letters that cover the toxic texts' own recurring words and are in next to no clean text."""
-    word = re.compile(r"[^\W\d_]{4,}")
-    harmless = set().union(*(word.findall(text) for text in clean)) if clean else set()
-    holders: dict[str, set[tuple[int, str]]] = {}
+    """Fragments of four or five letters that cover the toxic texts' own recurring words and are far rarer in clean texts."""
+    word = re.compile(r"[^\W\d_]+")
+    clean_words = Counter(found for text in clean for found in set(word.findall(text)))
+    toxic_words: dict[str, set[int]] = {}
     for text in toxic:
         # Copies of a text count once: they share, most likely, the lowest checksum of three words in a row.
         words = text.split()
         k = min((zlib.crc32(" ".join(words[at : at + 3]).encode()) for at in range(max(1, len(words) - 2))), default=0)
-        for found in set(word.findall(text)) - harmless:
+        for found in set(word.findall(text)):
+            toxic_words.setdefault(found, set()).add(k)
+    # Rates are taken per word, since a long clean text may well hold an insult's letters once.
+    scale = sum(map(len, toxic_words.values())) / max(1, clean_words.total())
+    in_clean: Counter[str] = Counter()
+    for found, times in clean_words.items():
+        for fragment in _fragments(f" {found} "):
+            in_clean[fragment] += times
+    holders: dict[str, set[tuple[int, str]]] = {}
+    for found, where in toxic_words.items():
+        if clean_words[found] * scale * TIMES_MORE_FREQUENT <= len(where):
             for fragment in _fragments(f" {found} "):
-                holders.setdefault(fragment, set()).add((k, found))
+                holders.setdefault(fragment, set()).update((k, found) for k in where)
     least = max(3, 0.01 * len(toxic))
-    frequent = {f for f, who in holders.items() if len(who) >= least}
-    in_clean = Counter(f for text in clean for f in _fragments(text) & frequent)
-    frequent = {f for f in frequent if in_clean[f] / max(1, len(clean)) <= 0.02 * len(holders[f]) / len(toxic)}
+    frequent = [f for f, who in holders.items() if len(who) >= max(least, TIMES_MORE_FREQUENT * (in_clean[f] * scale + 1))]
     open_words, landmarks = set().union(*map(holders.__getitem__, frequent)) if frequent else set(), []
-    frequent = [f for f in frequent if in_clean[f] / max(1, len(clean)) <= 0.02 * len(holders[f]) / len(toxic)]
     while frequent and len(landmarks) < MOST_LANDMARKS:
         best = max(frequent, key=lambda f: (len(holders[f] & open_words), len(holders[f]), f))
         if len(holders[best] & open_words) < least:
@@ -100,13 +123,13 @@ def pick_landmarks(toxic: list[str], clean: list[str]) -> list[str]:
     return landmarks
 
 
-def fit_toxicity(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float, float]:
-    """Subsequence weights, and slope and offset that turn a text's worst passage into a probability."""
+def fit_toxicity(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float, np.ndarray, float]:
+    """Subsequence weights, the score from which a passage looks toxic, and slopes and offset that turn a text's signs into a probability."""
     texts = [" ".join(["", *text.lower().split()]) for text in texts]
     toxic, clean = ([text for text, label in zip(texts, labels) if label == kind] for kind in (1, 0))
     landmarks = pick_landmarks(toxic, clean) if toxic and clean else []
     if not landmarks:
-        return np.zeros(TABLE, dtype=np.float32), 0.0, float(np.log((len(toxic) + 0.5) / (len(clean) + 0.5)))
+        return np.zeros(TABLE, dtype=np.float32), 0.0, np.zeros(2), float(np.log((len(toxic) + 0.5) / (len(clean) + 0.5)))
     basis = np.zeros((len(landmarks), TABLE), dtype=np.float32)
     for row, fragment in zip(basis, landmarks):
         np.add.at(row, *_subsequences(fragment))
@@ -115,10 +138,10 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float
     weights = basis.sum(axis=0)
     data, bounds = text_arrays.string_buffers(pa.array(texts))
     truth = np.array(labels)
-    passages = {text[at : at + PASSAGE + 2]: 1 for text in toxic for found in landmarks if (at := text.find(found)) >= 0}
+    passages = {text[at.start() : at.start() + PASSAGE + 2]: 1 for text in toxic for at in re.finditer("|".join(map(re.escape, landmarks)), text)}
     for _ in range(4):
         # Each text is represented by its worst passages so far, as only a toxic text's insults are toxic.
-        worst, places = worst_passages(data, bounds, weights)
+        _, places = worst_passages(passage_scores(data, bounds, weights), bounds)
         for k, place in enumerate(places.tolist()):
             if bounds[k + 1] > bounds[k]:
                 piece = bytes(data[place : min(place + PASSAGE + 2, bounds[k + 1])]).decode(errors="ignore")
@@ -126,13 +149,14 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float
         pieces = list(passages)
         kernel = np.stack([basis[:, codes] @ worths for codes, worths in map(_subsequences, pieces)]) @ to_features
         side = np.array([2 * passages[piece] - 1 for piece in pieces], dtype=np.float64)
-        weights = (basis.T @ (to_features @ _support_vector_machine(kernel, side))).astype(np.float32)
-    worst, _ = worst_passages(data, bounds, weights)
-    return weights, *_probabilities(worst, truth)
+        machine = _support_vector_machine(kernel, side)
+        weights = (basis.T @ (to_features @ machine[:-1])).astype(np.float32)
+    limit = -float(machine[-1])
+    return weights, limit, *_probabilities(text_signs(data, bounds, weights, limit), truth)
 
 
 def _support_vector_machine(features: np.ndarray, side: np.ndarray, cost: float = 100.0, passes: int = 2000) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss; both sides weigh the same."""
+    """Weights and offset of a linear machine with squared hinge loss; both sides weigh the same."""
     features = np.column_stack([features, np.ones(len(features))])
     share = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum()))
     weights = speed = np.zeros(features.shape[1])
@@ -142,20 +166,18 @@ def _support_vector_machine(features: np.ndarray, side: np.ndarray, cost: float
         missing = np.maximum(0, 1 - side * (features @ ahead))
         speed = 0.95 * speed - step * (ahead / cost - 2 * features.T @ (share * side * missing))
         weights = weights + speed
-    return weights[:-1]
+    return weights
 
 
-def _probabilities(worst: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through the labels, by Newton steps on centred scores."""
-    known = np.isfinite(worst)
-    x, y = worst[known], truth[known]
-    middle, spread = x.mean(), max(x.std(), 1e-9)
-    design, fit = np.column_stack([(x - middle) / spread, np.ones(len(x))]), np.zeros(2)
+def _probabilities(signs: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset of a logistic curve through the labels, by Newton steps on centred signs."""
+    middle, spread = signs.mean(axis=0), np.maximum(signs.std(axis=0), 1e-9)
+    design, fit = np.column_stack([(signs - middle) / spread, np.ones(len(signs))]), np.zeros(signs.shape[1] + 1)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
-        slope = design.T @ (p - y) + 0.01 * fit
-        fit = fit - np.linalg.solve((design * (p * (1 - p) + 1e-6)[:, None]).T @ design + 0.01 * np.eye(2), slope)
-    return float(fit[0] / spread), float(fit[1] - fit[0] * middle / spread)
+        slope = design.T @ (p - truth) + 0.01 * fit
+        fit = fit - np.linalg.solve((design * (p * (1 - p) + 1e-6)[:, None]).T @ design + 0.01 * np.eye(len(fit)), slope)
+    return fit[:-1] / spread, float(fit[-1] - fit[:-1] @ (middle / spread))
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame, text_column: str = "text") -> DataFrame:
@@ -170,7 +192,7 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, text_column: str =
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / max(1, counts.get(1, 0))).otherwise(TRAINING_TEXTS / max(1, counts.get(0, 0)))
     rows = usable.where(draw < share).limit(3 * TRAINING_TEXTS).toPandas()
-    weights, slope, offset = fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+    weights, limit, slopes, offset = fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
     # The drawn texts hold more toxic ones than the labelled corpus does.
     drawn = rows["toxic"].value_counts()
     offset += float(np.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5) * (drawn.get(0, 0) + 0.5) / (drawn.get(1, 0) + 0.5)))
@@ -178,11 +200,10 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, text_column: str =
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         data, bounds = text_arrays.string_buffers(texts)
-        worst = [np.zeros(0)]
+        signs = [np.zeros((0, 2))]
         for first, last in text_arrays.slices(bounds):
-            worst.append(worst_passages(data, bounds[first : last + 1], weights)[0])
-        worst = np.concatenate(worst)
-        scores = 1 / (1 + np.exp(-np.clip(slope * np.where(np.isfinite(worst), worst, 0) + offset, -500, 500)))
-        return pa.array(np.where(np.isfinite(worst), scores, 0.0), pa.float64())
+            signs.append(text_signs(data, bounds[first : last + 1], weights, limit))
+        scores = 1 / (1 + np.exp(-np.clip(np.concatenate(signs) @ slopes + offset, -500, 500)))
+        return pa.array(np.where(np.diff(bounds) > 0, scores, 0.0), pa.float64())
 
     return documents.withColumn("toxicity", score(F.col(text_column)))
