@@ -26,7 +26,7 @@ for _number, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
 SHAPES = 512
 FEATURES = SHAPES + 2
 
-#: Most texts that the linear scorer is trained on; they are drawn by a hash of their texts.
+#: Most texts that the linear scorer is trained on; they are drawn by a hash of text and row, so copies are drawn apart.
 TRAINING_TEXTS = 10_000
 VOTES = 8
 VOTES_AGAINST = 5
@@ -94,7 +94,7 @@ def fit_linear(features: np.ndarray, labels: np.ndarray, passes: int = 400, rate
 
 
 def quality_scorer(documents: DataFrame, text_column: str = "text") -> np.ndarray:
-    """Learn the scorer's weights from the texts alone. The vote patterns are counted over all texts."""
+    """Learn the scorer's weights from the texts alone. The vote patterns are counted over all texts but null and empty ones."""
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,9 +105,10 @@ def quality_scorer(documents: DataFrame, text_column: str = "text") -> np.ndarra
                 rows = [row.tobytes() if chosen else None for row, chosen in zip(features, drawn)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(rows, pa.binary())], names=["votes", "features"])
 
-    share = min(1.0, TRAINING_TEXTS / max(1, documents.count()))
-    drawn = F.pmod(F.xxhash64(text_column), F.lit(1 << 30)) < int(share * (1 << 30))
-    judged = saved(documents.select(drawn.alias("drawn"), F.col(text_column).alias("text")).mapInArrow(votes, "votes int, features binary"), "votes")
+    texts = documents.select(F.col(text_column).alias("text")).where("text <> ''")
+    share = min(1.0, TRAINING_TEXTS / max(1, texts.count()))
+    drawn = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) < int(share * (1 << 30))
+    judged = saved(texts.select(drawn.alias("drawn"), "text").mapInArrow(votes, "votes int, features binary"), "votes")
     patterns = judged.groupBy("votes").count().toPandas()  # at most 2**VOTES rows
     if patterns.empty:
         return np.zeros(FEATURES)
