@@ -26,8 +26,9 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Identifiers that a pattern of words may reveal: six or more characters with a digit among them.
-IDENTIFIER = r"(?<![\w@.+-])(?=[A-Za-z_@.+-]*+[0-9])[\w@.+-]{5,}+(?<=\w)"
+#: Identifiers that a pattern of words may reveal: five or more characters with a digit among them. They end on a letter,
+#: digit or underscore, so a full stop after one isn't part of it.
+IDENTIFIER = r"(?<![\w@.+-])(?=[A-Za-z_@.+-]*+[0-9])[\w@.+-]{4,}\w"
 MARK = "\x01"
 
 #: A pattern needs this many different seeds behind it and this score before it reveals anything.
@@ -37,7 +38,7 @@ PASSES = 3
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as (start, end, value, before), where ``before`` is the text right before it."""
+    """Matches of a pattern as (start, end, value, before), where ``before`` is the end of all text before it."""
     parts = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
     none = "cast(array() as array<struct<start:int,end:int,value:string,before:string>>)"
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.expr(none).alias("found"))
@@ -46,7 +47,8 @@ def _located(text: Column, pattern: str) -> Column:
         end = state["at"] + F.length(part)
         match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), state["last"].alias("before"))
         found = F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), F.right(part, F.lit(80)).alias("last"), found.alias("found"))
+        last = F.right(F.concat(state["last"], F.right(part, F.lit(80))), F.lit(80))
+        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), last.alias("last"), found.alias("found"))
 
     return F.when(F.size(parts) > 1, F.aggregate(parts, start, step, lambda state: state["found"])).otherwise(F.expr(none))
 
@@ -69,11 +71,11 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _kind_spans(text: Column, kind: str) -> Column:
     found = F.filter(_located(text, PATTERNS[kind]), lambda match: _valid(kind, match["value"]))
-    return F.transform(found, lambda match: F.struct(F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end")))
+    return F.transform(found, lambda match: F.struct(F.lit(kind).alias("kind"), *(match[name].alias(name) for name in ("start", "end", "value", "before"))))
 
 
 def pattern_spans(text: Column) -> Column:
-    """Finds of the four fixed patterns as an array of (kind, start, end), by kind, then start."""
+    """Finds of the four fixed patterns as an array of (kind, start, end, value, before), by kind, then start."""
     return F.concat(*(_kind_spans(text, kind) for kind in KINDS))
 
 
@@ -108,21 +110,27 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     with_digits = F.when(text.rlike("[0-9@]"), text).otherwise("")
     found = saved(
         documents.select(F.col(id_column).alias("id"), with_digits.alias("text"))
-        .select("id", pattern_spans(F.col("text")).alias("spans"), _located(F.col("text"), IDENTIFIER).alias("identifiers"))
+        .select("id", pattern_spans(F.col("text")).alias("seeds"), _located(F.col("text"), IDENTIFIER).alias("identifiers"))
         .withColumn("row", F.monotonically_increasing_id()),
         "personal-data",
     )
     words = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
+    # What a fixed pattern found is a seed as a whole; the identifiers within it don't count again.
+    inside_seed = lambda match: F.exists("seeds", lambda seed: (seed["start"] < match["end"]) & (match["start"] < seed["end"]))
+    match = lambda found, seed: F.struct(*(found[name].alias(name) for name in ("start", "end", "value", "before")), F.lit(seed).alias("seed"))
+    matches = F.concat(
+        F.transform("seeds", lambda found: match(found, True)),
+        F.transform(F.filter("identifiers", lambda found: ~inside_seed(found)), lambda found: match(found, False)),
+    )
     each = (
-        found.where(F.size("identifiers") > 0)
-        .select("row", "spans", F.explode("identifiers").alias("match"))
+        found.select("row", F.explode(matches).alias("match"))
         .select(
             "row",
             F.col("match.start").alias("start"),
             F.col("match.end").alias("end"),
             F.lower("match.value").alias("identifier"),
             F.lower(F.regexp_extract("match.before", words, 1)).alias("pattern"),
-            F.exists("spans", lambda span: (span["start"] < F.col("match.end")) & (F.col("match.start") < span["end"])).alias("seed"),
+            F.col("match.seed").alias("seed"),
         )
         .where("pattern <> ''")
     )
@@ -133,7 +141,8 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct(F.lit("linked").alias("kind"), "start", "end"))).alias("linked"))
     )
+    spans = F.transform("seeds", lambda seed: F.struct(*(seed[name].alias(name) for name in ("kind", "start", "end"))))
     return found.join(linked, "row", "left").select(
         F.col("id").alias(id_column),
-        F.when(F.col("linked").isNull(), F.col("spans")).otherwise(F.concat("spans", "linked")).alias("spans"),
+        F.when(F.col("linked").isNull(), spans).otherwise(F.concat(spans, "linked")).alias("spans"),
     )
