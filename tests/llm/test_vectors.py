@@ -37,6 +37,21 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert hits >= 54
 
 
+def test_neighbours_outside_of_large_tight_groups(spark, monkeypatch):
+    # With one projection, even a narrow cell holds many rows that are far from a query.
+    monkeypatch.setattr(neighbours, "PROJECTIONS", 1)
+    random = np.random.default_rng(4)
+    tight = np.repeat(random.normal(size=(30, 16)), 60, axis=0) + 0.05 * random.normal(size=(1800, 16))
+    points = np.concatenate([random.normal(size=(1200, 16)), tight]).astype(np.float32).astype(np.float64)
+    rows = neighbours.nearest_neighbours(_table(spark, points), "id % 60 = 0 and id < 1200").collect()
+    hits = 0
+    for query in range(0, 1200, 60):
+        distances = ((points - points[query]) ** 2).sum(axis=1)
+        distances[query] = np.inf
+        hits += len({row.vec_id for row in rows if row.query_id == query} & set(np.argsort(distances)[:10].tolist()))
+    assert hits >= 190
+
+
 def test_few_vectors_are_all_found(spark):
     rows = neighbours.nearest_neighbours(_table(spark, _points()[:4]), "id = 2").orderBy("rank").collect()
     assert {row.vec_id for row in rows} == {0, 1, 3}

@@ -4,7 +4,8 @@ A vector's hash is the cell of a grid in which a few random projections of it li
 cell; since projections of a difference are normally distributed, the chance for each cell around a query's own is
 known, and a query visits these perturbed cells in the order of that chance until it has enough of it. What it meets in
 several such tables is ranked by exact distance. Cells are compared in blocks of bounded size, and each comparison
-returns only the nearest few.
+returns only the nearest few. A query whose finds lie farther away than its cells were made for is searched again
+with wider cells, and then among all rows.
 """
 
 from __future__ import annotations
@@ -32,17 +33,21 @@ BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 500
 
 
-def _usual_distance(vectors: DataFrame, count: int, nearest: int) -> float:
-    """Median distance to the ``nearest``-th neighbour within a bounded sample; the whole table's is shorter."""
-    share = min(1.0, SAMPLE_VECTORS / max(1, count))
-    drawn = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * SAMPLE_VECTORS)
+def _usual_distances(vectors: DataFrame, nearest: int) -> list[float]:
+    """Median distance to the ``nearest``-th neighbour within a bounded sample, and the 95th percentile if it is much longer.
+
+    The whole table's distances are shorter.
+    """
+    share = min(1.0, SAMPLE_VECTORS / max(1, vectors.count()))
+    drawn = vectors.where(F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * SAMPLE_VECTORS)
     points = matrix(drawn.select("vector").toArrow()["vector"])
     if len(points) < 2:
-        return 1.0
+        return [1.0]
     squares = (points**2).sum(axis=1)
     distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * points @ points.T, 0))
     distances.sort(axis=1)
-    return max(float(np.median(distances[:, min(nearest, len(points) - 1)])), 1e-9)
+    usual, long = np.maximum(np.percentile(distances[:, min(nearest, len(points) - 1)], [50, 95]), 1e-9).tolist()
+    return [usual, long] if long > 1.5 * usual else [usual]
 
 
 def nearest_neighbours(table: DataFrame, is_query: str, nearest: int = 10, seed: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -59,43 +64,48 @@ def nearest_neighbours(table: DataFrame, is_query: str, nearest: int = 10, seed:
         return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
     # Among equal vectors only those with the smallest ids can be a nearest neighbour.
     same = Window.partitionBy("vector").orderBy("id")
-    candidates = vectors.distinct().withColumn("place", F.row_number().over(same)).where(F.col("place") <= nearest + 1).drop("place")
+    candidates = saved(vectors.distinct().withColumn("place", F.row_number().over(same)).where(F.col("place") <= nearest + 1).drop("place"), "candidates")
     queries = vectors.where(is_query).dropDuplicates(["id"])
-    width = 1.35 * (distance := _usual_distance(vectors, count, nearest))
     length = len(vectors.first()["vector"])
     random = np.random.default_rng(seed)
-    axes, shifts = random.normal(size=(TABLES, length, PROJECTIONS)), random.uniform(0, width, (TABLES, PROJECTIONS))
+    axes, offsets = random.normal(size=(TABLES, length, PROJECTIONS)), random.uniform(0, 1, (TABLES, PROJECTIONS))
     moves = np.array(list(itertools.product(range(-2, 3), repeat=PROJECTIONS)))
     normal = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))))
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = matrix(batch.column("vector"))
-            for number in range(TABLES):
-                cell = np.floor((points @ axes[number] + shifts[number]) / width).astype(np.int64)
-                yield _cell_rows(number, cell, batch, np.arange(len(points)))
-
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = matrix(batch.column("vector"))
-            for number in range(TABLES):
-                places = points @ axes[number] + shifts[number]
-                cell = np.floor(places / width).astype(np.int64)
-                edges = (cell[:, :, None] + np.arange(-2, 4)) * width - places[:, :, None]
-                chances = np.diff(normal(edges / distance), axis=2)
-                each = np.prod([chances[:, k, moves[:, k] + 2] for k in range(PROJECTIONS)], axis=0)
-                order = np.argsort(-each, axis=1)
-                reached = np.cumsum(np.take_along_axis(each, order, axis=1), axis=1)
-                rows, steps = np.nonzero(np.column_stack([np.zeros(len(points)), reached[:, :-1]]) < TABLE_CHANCE)
-                yield _cell_rows(number, cell[rows] + moves[order[rows, steps]], batch, rows)
-
     schema = "cell_table int, cell long, id long, vector array<double>"
     blocks = lambda size: F.pmod(F.xxhash64("id"), F.lit(size)).alias("block")
     item = F.struct("id", "vector")
-    indexed = candidates.mapInArrow(cells, schema)
-    indexed = saved(indexed.groupBy("cell_table", "cell", blocks(1 + count // BLOCK_VECTORS)).agg(F.collect_list(item).alias("items")), "cells")
     query_blocks = blocks(1 + queries.count() // BLOCK_QUERIES)
-    asked = queries.mapInArrow(probes, schema).groupBy("cell_table", "cell", query_blocks).agg(F.collect_list(item).alias("queries"))
+
+    def celled(queries: DataFrame, distance: float) -> tuple[DataFrame, DataFrame]:
+        """All candidates by cell, and the queries by the cells in which they may have neighbours within ``distance``."""
+        width = 1.35 * distance
+        shifts = width * offsets
+
+        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points = matrix(batch.column("vector"))
+                for number in range(TABLES):
+                    cell = np.floor((points @ axes[number] + shifts[number]) / width).astype(np.int64)
+                    yield _cell_rows(number, cell, batch, np.arange(len(points)))
+
+        def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points = matrix(batch.column("vector"))
+                for number in range(TABLES):
+                    places = points @ axes[number] + shifts[number]
+                    cell = np.floor(places / width).astype(np.int64)
+                    edges = (cell[:, :, None] + np.arange(-2, 4)) * width - places[:, :, None]
+                    chances = np.diff(normal(edges / distance), axis=2)
+                    each = np.prod([chances[:, k, moves[:, k] + 2] for k in range(PROJECTIONS)], axis=0)
+                    order = np.argsort(-each, axis=1)
+                    reached = np.cumsum(np.take_along_axis(each, order, axis=1), axis=1)
+                    rows, steps = np.nonzero(np.column_stack([np.zeros(len(points)), reached[:, :-1]]) < TABLE_CHANCE)
+                    yield _cell_rows(number, cell[rows] + moves[order[rows, steps]], batch, rows)
+
+        indexed = candidates.mapInArrow(cells, schema).groupBy("cell_table", "cell", blocks(1 + count // BLOCK_VECTORS))
+        asked = queries.mapInArrow(probes, schema).groupBy("cell_table", "cell", query_blocks)
+        return saved(indexed.agg(F.collect_list(item).alias("items")), "cells"), asked.agg(F.collect_list(item).alias("queries"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,12 +129,16 @@ def nearest_neighbours(table: DataFrame, is_query: str, nearest: int = 10, seed:
         ranked = pairs.select("items", "queries").mapInArrow(compare, result).groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
         return ranked.select("query_id", F.slice(F.array_sort(F.array_distinct("found")), 1, nearest).alias("found"))
 
-    near = saved(best(indexed.join(asked, ["cell_table", "cell"])), "neighbours")
-    # Queries that met too few rows are compared with every cell of the first table, which holds each row once.
-    open_queries = queries.join(near.where(F.size("found") >= nearest), F.col("id") == F.col("query_id"), "left_anti")
+    done, open_queries = spark.createDataFrame([], result), queries
+    for distance in _usual_distances(candidates, nearest):
+        indexed, asked = celled(open_queries, distance)
+        near = saved(best(indexed.join(asked, ["cell_table", "cell"])), "neighbours")
+        near = near.where((F.size("found") >= nearest) & (F.element_at("found", -1)["score"] <= distance))
+        done = done.union(near)
+        open_queries = saved(open_queries.join(near, F.col("id") == F.col("query_id"), "left_anti"), "open-queries")
+    # The remaining queries are compared with every cell of the first table, which holds each row once.
     listed = open_queries.groupBy(query_blocks).agg(F.collect_list(item).alias("queries")).drop("block")
-    rest = best(indexed.where("cell_table = 0").withColumn("one", F.lit(1)).join(listed.withColumn("one", F.lit(1)), "one"))
-    done = near.where(F.size("found") >= nearest).union(rest)
+    done = done.union(best(indexed.where("cell_table = 0").withColumn("one", F.lit(1)).join(listed.withColumn("one", F.lit(1)), "one")))
     return done.select("query_id", F.posexplode("found").alias("place", "match")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("match.id").alias(id_column), F.col("match.score").alias("score")
     )
