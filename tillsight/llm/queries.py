@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, mixing, neighbours, personal_data, quality, secret_scan, shingle_join, token_files, toxicity, vector_duplicates
+from tillsight.llm import (
+    bpe,
+    languages,
+    mixing,
+    neighbours,
+    personal_data,
+    quality,
+    repetitions,
+    secret_scan,
+    shingle_join,
+    token_files,
+    toxicity,
+    vector_duplicates,
+)
 from tillsight.session import scratch_path
 
 
@@ -102,3 +115,29 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that point in nearly the same direction, and which one of each to keep."""
     return vector_duplicates.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """How many periodic runs each text has, its longest one, and digests of all runs and of the text without repeats."""
+    found = repetitions.find_periodic_runs(documents)
+    longest = F.array_min(
+        F.transform("runs", lambda run: F.struct((-run["length"]).alias("length"), run["start"].alias("start"), run["period"].alias("period")))
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.length")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("(-1000 * longest.length) div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those whose language is given; the rest are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = languages.predict_languages(_table(spark, folder, "documents"), learn_from=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
