@@ -141,12 +141,16 @@ class WordEncoder:
         # Each letter is lowered by itself, so a sigma at a word's end stays an ordinary one.
         return self.find_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
+    def forget(self) -> None:
+        """Free the memory of remembered words."""
+        self.ids.clear()
+        self.decoded.clear()
+
     def learn(self, words: set[str]) -> None:
         """Remember ids (as 32-bit integers in bytes) and decoded text of the words that are new."""
         new = [word for word in words if word not in self.ids]
         if len(self.ids) + len(new) > REMEMBERED_WORDS:
-            self.ids.clear()
-            self.decoded.clear()
+            self.forget()
             new = list(words)
         plain = [word for word in new if word not in self.special]
         for word, ids in zip(plain, self.encode_words(plain) if plain else []):
@@ -173,28 +177,34 @@ def word_encoder(tokenizer_json: str, kind: type[WordEncoder] = WordEncoder) ->
     return kind(tokenizer_json)
 
 
-def encode_texts(documents: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(
+    documents: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = True
+) -> DataFrame:
     """Encode every whole text and decode it again: one row (id, token_ids, decoded) per input row.
 
     ``tokenizer_json`` is the tokenizer file's content. Null, empty and blank texts have no tokens and decode to
-    the empty text. Repeated rows and null ids are kept as they are; other columns of the input are ignored.
+    the empty text. Repeated rows and null ids are kept as they are; other columns of the input are ignored. Without
+    ``decode`` the column ``decoded`` is null.
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer.value)
+        encoder.decodes = decode
+        encoder.forget()
         for batch in batches:
             _, bounds = text_arrays.string_buffers(batch.column(1))
             for first, last in text_arrays.slices(bounds):
                 ids, decoded = [], []
                 for numbers, words in encoder.encode(batch.column(1).slice(first, last - first).to_pylist()):
                     ids.append(numbers)
-                    decoded.append(encoder.decode(words))
+                    decoded.append(encoder.decode(words) if decode else None)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(decoded, pa.string())],
                     names=["id", "token_ids", "decoded"],
                 )
+        encoder.forget()  # the worker process stays for other tasks
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(encode, "id long, token_ids array<int>, decoded string").withColumnRenamed("id", id_column)

@@ -88,14 +88,15 @@ def mix_sources(
     )
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, source_column: str = "source", text_column: str = "text", **options) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken; one taken in part counts from half on.
 
     Rows are told apart by a number of their own, so documents with equal or null ids are drawn separately.
     Documents without words have nothing to take and are left out.
     """
-    numbered = saved(documents.withColumn("mix_row", F.monotonically_increasing_id()), "numbered")
-    taken = mix_sources(numbered, keys=("mix_row",), **options).where("taken > 0")
+    numbered = saved(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("mix_row")), "numbered")
+    contents = [F.col("document")[column].alias(name) for column, name in ((source_column, "source"), (text_column, "text"))]
+    taken = mix_sources(numbered.select("mix_row", *contents), keys=("mix_row",), **options).where("taken > 0")
     copies = taken.select("mix_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("mix_copies"))
     repeated = numbered.join(copies.where("mix_copies > 0"), "mix_row")
-    return repeated.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*documents.columns)
+    return repeated.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("document.*")

@@ -94,8 +94,7 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    labelled = documents.join(labels, "doc_id").select("text", "toxic")
-    scored = toxicity.score_toxicity(documents, labelled)
+    scored = toxicity.score_toxicity(documents, toxicity.draw_labelled_texts(documents, labels))
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
     )

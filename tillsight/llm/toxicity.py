@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm import text_arrays
+from tillsight.llm.storage import saved
 
 #: Places of the second and third letter after the first one, and what a subsequence spread so counts.
 SPREADS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25))
@@ -28,6 +29,8 @@ TABLE = 1 << 16
 PASSAGE = 10
 #: Most labelled texts of either kind that the machine is fitted on, and most landmarks.
 TRAINING_TEXTS = 1_500
+#: Most characters of the labelled texts of either kind that are drawn from a corpus.
+TRAINING_CHARACTERS = 30_000_000
 MOST_LANDMARKS = 64
 #: How much more frequent than in clean texts a landmark must be in toxic ones.
 TIMES_MORE_FREQUENT = 5
@@ -180,22 +183,53 @@ def _probabilities(signs: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, fl
     return fit[:-1] / spread, float(fit[-1] - fit[:-1] @ (middle / spread))
 
 
+def draw_labelled_texts(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """A bounded sample of labelled documents: ``text``, ``toxic``, and how many labelled texts each row ``stands_for``.
+
+    ``labels`` has the id and ``toxic`` (1 or 0). Only ids and lengths of texts are shuffled; the drawn ids, of which
+    there are few, then pick their texts. Copies of a text are drawn apart, each by its id. Null and empty texts, and
+    labels without a document, are left out; of rows that share an id one counts.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text <> ''")
+    kinds = labels.where("toxic in (0, 1)").select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic"))
+    usable = texts.select("id", F.length("text").alias("size")).join(kinds, "id").groupBy("id").agg(F.max("toxic").alias("toxic"), F.max("size").alias("size"))
+    usable = saved(usable, "labelled-ids")
+    counts = usable.groupBy("toxic").agg(F.count("*").alias("labelled"))
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    by_draw = Window.partitionBy("toxic").orderBy("draw", "id")
+    drawn = (
+        usable.join(F.broadcast(counts), "toxic")  # one row per kind
+        .withColumn("draw", draw)
+        .where(F.col("draw") * F.col("labelled") < 1.1 * TRAINING_TEXTS)
+        .withColumn("place", F.row_number().over(by_draw))
+        .withColumn("characters", F.sum("size").over(by_draw))
+        .where((F.col("place") <= TRAINING_TEXTS) & (F.col("characters") <= TRAINING_CHARACTERS))
+        .withColumn("stands_for", F.col("labelled") / F.count("*").over(Window.partitionBy("toxic")))
+        .select("id", "toxic", "stands_for")
+    )
+    found = texts.join(F.broadcast(saved(drawn, "drawn-ids")), "id")  # at most two times TRAINING_TEXTS ids
+    return saved(found.groupBy("id").agg(*(F.first(name).alias(name) for name in ("text", "toxic", "stands_for"))).drop("id"), "labelled-texts")
+
+
 def score_toxicity(documents: DataFrame, labelled: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, the probability that a text is toxic, to every document.
 
     ``labelled`` has the columns ``text`` and ``toxic`` (1 or 0; rows with nulls are ignored); at most
-    ``TRAINING_TEXTS`` of either kind, drawn by a hash, are used. Null and empty texts score 0. A column named
-    ``toxicity`` in the input is replaced.
+    ``TRAINING_TEXTS`` of either kind are used. If it is a sample, ``stands_for`` says how many texts each row stands
+    for. Null and empty texts score 0. A column named ``toxicity`` in the input is replaced.
     """
-    usable = labelled.where("text <> '' and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / max(1, counts.get(1, 0))).otherwise(TRAINING_TEXTS / max(1, counts.get(0, 0)))
+    weight = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
+    usable = labelled.where("text <> '' and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), weight.alias("stands_for"))
+    counts = {row.toxic: row for row in usable.groupBy("toxic").agg(F.count("*").alias("rows"), F.sum("stands_for").alias("texts")).collect()}
+    rows_of, texts_of = ([getattr(counts[kind], name) if kind in counts else 0 for kind in (0, 1)] for name in ("rows", "texts"))
+    # The row's number keeps copies of a text from being drawn all together.
+    draw = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / max(1, rows_of[1])).otherwise(TRAINING_TEXTS / max(1, rows_of[0]))
     rows = usable.where(draw < share).limit(3 * TRAINING_TEXTS).toPandas()
     weights, limit, slopes, offset = fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
     # The drawn texts hold more toxic ones than the labelled corpus does.
     drawn = rows["toxic"].value_counts()
-    offset += float(np.log((counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5) * (drawn.get(0, 0) + 0.5) / (drawn.get(1, 0) + 0.5)))
+    offset += float(np.log((texts_of[1] + 0.5) / (texts_of[0] + 0.5) * (drawn.get(0, 0) + 0.5) / (drawn.get(1, 0) + 0.5)))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
