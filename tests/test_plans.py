@@ -42,3 +42,30 @@ def test_panel_windows_are_partitioned_by_product(spark, tables):
     text = plan(catalog.build_features(spark, tables))
     assert "hashpartitioning(stock_code" in text
     assert "SinglePartition" not in text
+
+
+@pytest.fixture
+def saved_plans(spark, monkeypatch):
+    """Plans of all tables that are saved to the checkpoint folder during a test."""
+    frame = type(spark.range(0))
+    plans, save = [], frame.checkpoint
+
+    def noted(df, *args, **options):
+        plans.append(plan(df))
+        return save(df, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return plans
+
+
+def _scans(plans: list[str]) -> int:
+    """How often stored tables are read: each scan has one line with its schema."""
+    return sum(text.count("ReadSchema:") for text in plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("baseline_backtest_from_raw", 1), ("catalogue_baseline_backtest", 1), ("profile_transactions", 4)]
+)
+def test_raw_lines_are_read_once_per_purpose(spark, tables, saved_plans, name, scans):
+    result = getattr(catalog, name)(spark, tables)
+    assert _scans([*saved_plans, plan(result)]) == scans

@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from tillsight.operators import cleaning, scoring
 from tillsight.sources.invoice_lines import read_invoice_lines
 from tillsight.sources.panel import read_panel, write_panel
@@ -21,6 +23,25 @@ def test_write_panel_twice_leaves_one_copy(spark, data_dir, scratch):
     assert spark.sql("SELECT count(*) AS n FROM panel").first()["n"] == panel.count()
 
 
+def test_write_panel_computes_its_source_once_and_notices_damage(spark, scratch, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    schema = "stock_code string, date date, quantity double"
+    rows = spark.createDataFrame([(str(k % 5), dt.date(2011, 1, 1 + k // 5), float(k)) for k in range(100)], schema).mapInArrow(passed, schema)
+    assert write_panel(rows, os.path.join(scratch, "panel")).count() == 100
+    assert seen.value == 100
+    # A file that loses its rows between writing and reading.
+    read = type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda reader, path: read(reader, path).where("quantity <> 7"))
+    with pytest.raises(RuntimeError):
+        write_panel(rows, os.path.join(scratch, "damaged"))
+
+
 def test_run_metrics_keep_null_fields(spark, scratch):
     monday = dt.date(2011, 10, 17)
     rows = [("a", monday, 3.0, 2.0, 2.5, 1.0)]  # no Saturday rows, so the Saturday figures are null

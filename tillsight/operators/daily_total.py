@@ -20,10 +20,12 @@ WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturd
 
 def daily_total(raw: DataFrame) -> DataFrame:
     """Sum of demand-row quantities per day (copies counted), 0 on days without demand."""
-    dated = demand_rows(raw).select(F.to_date("invoice_date").alias("date"), "quantity").filter(
-        F.col("date").isNotNull()
-    )
-    sums = dated.groupBy("date").agg(F.sum("quantity").cast("double").alias("quantity"))
+    return total_per_day(demand_rows(raw).select(F.to_date("invoice_date").alias("date"), "quantity"))
+
+
+def total_per_day(quantities: DataFrame) -> DataFrame:
+    """The same from dated quantities, such as saved daily sums; undated ones are left out."""
+    sums = quantities.where("date is not null").groupBy("date").agg(F.sum("quantity").cast("double").alias("quantity"))
     days = sums.agg(F.sequence(F.min("date"), F.max("date")).alias("days")).select(
         F.explode("days").alias("date")
     )

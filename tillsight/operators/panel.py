@@ -1,14 +1,16 @@
 """From clean transactions to demand per product and period, sparse or dense.
 
-The dense panel is built without a join: every product gets its calendar of
-zero rows (``explode(sequence(...))``) and the sparse daily sums are added by
-one grouped aggregation over the union, one shuffle on (product, day). The
-top-N list has exactly N rows: it is computed once and pushed into the scan
-as an IN filter, or broadcast when N is very large.
+A panel needs three things from the clean lines: which products sell most, which days they span, and their demand per
+day. All three come from one small table of daily sums, which is saved once, so the raw lines are read and
+deduplicated a single time. The dense panel is built without a join: every product gets its calendar of zero rows
+(``explode(sequence(...))``) and the sparse daily sums are added by one grouped aggregation over the union.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ TOP_N = 50
 
 
 def product_totals(clean: DataFrame) -> DataFrame:
-    """Total clean quantity per code; rows without a date count."""
+    """Total quantity per code, of clean lines or of their daily sums; rows without a date count."""
     return clean.groupBy("stock_code").agg(F.sum("quantity").cast("double").alias("total_quantity"))
 
 
@@ -47,14 +49,14 @@ def top_product_lines(clean: DataFrame, n: int = TOP_N) -> DataFrame:
     return restrict_to_top(clean, top_products(clean, n))[0]
 
 
-def daily_sums(clean: DataFrame) -> DataFrame:
-    """Sparse quantity per product and calendar day; undated rows are left out."""
-    return (
-        clean.select("stock_code", F.to_date("invoice_date").alias("date"), "quantity")
-        .filter(F.col("date").isNotNull())
-        .groupBy("stock_code", "date")
-        .agg(F.sum("quantity").cast("double").alias("quantity"))
-    )
+def saved_daily_sums(lines: DataFrame) -> DataFrame:
+    """Quantity per product and calendar day, saved in the checkpoint folder; undated lines have a row of their own.
+
+    This is the only pass over the lines: top lists, spans, totals and panels are all taken from the saved table.
+    """
+    checkpoint_dir(lines.sparkSession)
+    day = F.to_date("invoice_date").alias("date")
+    return lines.groupBy("stock_code", day).agg(F.sum("quantity").alias("quantity")).checkpoint(eager=True)
 
 
 def period_demand(clean: DataFrame) -> DataFrame:
@@ -98,21 +100,33 @@ def dense_panel(products: DataFrame, sums: DataFrame, lo: Column, hi: Column) ->
     return combined.groupBy("stock_code", "date").agg(F.sum("quantity").alias("quantity"))
 
 
+@dataclass
+class DatedPanel:
+    """A dense daily panel with its first and last day, so that a time split needs no further pass over it."""
+
+    rows: DataFrame
+    span: tuple[dt.date, dt.date] | None
+
+
+def dated_panel(clean: DataFrame, n: int | None = TOP_N) -> DatedPanel:
+    """The panel of ``daily_panel`` with its span, which is null for a panel without rows."""
+    sums = saved_daily_sums(clean)
+    products = sums.select("stock_code").distinct()
+    if n is not None:
+        sums, products = restrict_to_top(sums, top_products(sums, n))
+    dated = sums.where("date is not null").withColumn("quantity", F.col("quantity").cast("double"))
+    first, last = dated.agg(F.min("date"), F.max("date")).first()
+    span = (F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return DatedPanel(dense_panel(products, dated, *span), (first, last) if first else None)
+
+
 def daily_panel(clean: DataFrame, n: int | None = TOP_N) -> DataFrame:
     """Zero-filled daily panel of the top-n products (or every product when n is None).
 
     The span runs from the first to the last dated clean row of the chosen
     products, shared by all of them, so days before a launch are zeros.
     """
-    if n is None:
-        products = clean.select("stock_code").distinct()
-        rows = clean
-    else:
-        rows, products = restrict_to_top(clean, top_products(clean, n))
-    # min and max ignore copies, so Catalyst can drop the deduplication under them.
-    day = F.to_date("invoice_date")
-    span = rows.agg(F.struct(F.min(day).alias("lo"), F.max(day).alias("hi"))).scalar()
-    return dense_panel(products, daily_sums(rows), span["lo"], span["hi"])
+    return dated_panel(clean, n).rows
 
 
 def full_catalogue_panel(clean: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tillsight.functions.rules import (
     nan_sql,
 )
 from tillsight.operators.cleaning import demand_rows
+from tillsight.operators.panel import saved_daily_sums, top_products
 
 
 def raw_profile_exprs() -> list:
@@ -103,34 +104,27 @@ def demand_retention(raw: DataFrame) -> DataFrame:
 
 
 def intermittency(raw: DataFrame, top_n: int = 50) -> DataFrame:
-    """Mean and median share of zero days and zero weeks among the top sellers.
+    """Mean and median share of zero days and zero weeks among the top sellers; demand rows keep their copies."""
+    return intermittency_of_sums(saved_daily_sums(demand_rows(raw)), top_n)
 
-    Demand rows keep their copies. No dense grid is built: a product's zero
-    share is 1 - active periods / span periods. The top list (top_n codes) is
-    computed once and pushed into the scan; both grains are counted in one
-    aggregation.
+
+def intermittency_of_sums(sums: DataFrame, top_n: int = 50) -> DataFrame:
+    """The same from saved daily sums, which have one row per product and active day.
+
+    No dense grid is built: a product's zero share is 1 - active periods / span periods.
     """
-    spark = raw.sparkSession
-    demand = demand_rows(raw).select("stock_code", "quantity", F.to_date("invoice_date").alias("day"))
-    totals = demand.groupBy("stock_code").agg(F.sum("quantity").alias("total"))
-    codes = [r["stock_code"] for r in totals.orderBy(F.desc("total"), F.asc("stock_code")).limit(top_n).collect()]
-    span = demand.agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
-    periods = F.array(
-        F.struct(F.lit("daily").alias("grain"), F.col("day").alias("period")),
-        F.struct(F.lit("weekly").alias("grain"), week_start("day").alias("period")),
-    )
-    active = (
-        demand.filter(F.col("stock_code").isin(codes) & F.col("day").isNotNull())
-        .select("stock_code", F.explode(periods).alias("p"))
-        .groupBy(F.col("p.grain").alias("grain"), "stock_code")
-        .agg(F.count_distinct("p.period").alias("active"))
-    )
-    grid = spark.createDataFrame([(g, c) for g in ("daily", "weekly") for c in codes], "grain string, stock_code string")
-    span_periods = F.when(
-        F.col("grain") == "daily", F.datediff(span["hi"], span["lo"]) + 1
-    ).otherwise(F.datediff(week_start(span["hi"]), week_start(span["lo"])) / 7 + 1)
-    shares = grid.join(active, ["grain", "stock_code"], "left").select(
-        "grain", (1 - F.coalesce("active", F.lit(0)) / span_periods).alias("share")
+    top = top_products(sums, top_n).select("stock_code")
+    span = sums.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    active = sums.groupBy("stock_code").agg(F.count("date").alias("days"), F.count_distinct(week_start("date")).alias("weeks"))
+    days = F.datediff(span["hi"], span["lo"]) + 1
+    weeks = F.datediff(week_start(span["hi"]), week_start(span["lo"])) / 7 + 1
+    shares = active.join(top, "stock_code", "left_semi").select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("daily").alias("grain"), (1 - F.col("days") / days).alias("share")),
+                F.struct(F.lit("weekly").alias("grain"), (1 - F.col("weeks") / weeks).alias("share")),
+            )
+        )
     )
     # At most top_n shares per grain, so an exact in-task median is bounded.
     return shares.groupBy("grain").agg(

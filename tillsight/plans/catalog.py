@@ -165,13 +165,13 @@ def build_demand_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def baseline_backtest_from_raw(spark: SparkSession, tables: str) -> DataFrame:
-    top = panel.daily_panel(cleaning.clean_transactions(_lines(spark, tables)))
-    return backtest.baseline_backtest(top)
+    top = panel.dated_panel(cleaning.clean_transactions(_lines(spark, tables)))
+    return backtest.baseline_backtest(top.rows, span=top.span)
 
 
 def catalogue_baseline_backtest(spark: SparkSession, tables: str) -> DataFrame:
-    full = panel.full_catalogue_panel(cleaning.clean_transactions(_lines(spark, tables)))
-    return backtest.baseline_backtest(full)
+    full = panel.dated_panel(cleaning.clean_transactions(_lines(spark, tables)), None)
+    return backtest.baseline_backtest(full.rows, span=full.span)
 
 
 def raw_to_backtest(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
@@ -293,6 +293,14 @@ def evaluate_backtest(spark: SparkSession, tables: str, params: BoostParams | No
     return backtest_job.evaluate_backtest(_panel(spark, tables), scratch_path(spark, "backtest"), params)
 
 
+def stored_model_forecast(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
+    return backtest_job.stored_model_forecast(_panel(spark, tables), scratch_path(spark, "model"), params)
+
+
+def forecast_horizon_accuracy(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
+    return forecast.forecast_horizon_accuracy(_panel(spark, tables), params)
+
+
 def forecast_next_week(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
     return forecast.forecast_next_week(_panel(spark, tables), params)
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators import cleaning, customers, daily_total, panel_analytics, profiling
+from tillsight.operators import cleaning, customers, daily_total, panel, panel_analytics, profiling
 
 REPORT_SCHEMA = "analysis string, item string, metric string, value string"
 
@@ -39,23 +39,24 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def profile_transactions(raw: DataFrame) -> DataFrame:
     """Data-quality and demand-shape profile of raw invoice lines.
 
-    The three whole-table profiles are one aggregate (one scan); the three
-    selections from it are identical subplans, so Spark reuses its exchange.
+    The three whole-table profiles are one saved row, and everything about demand over time comes from saved daily
+    sums. With the duplicates and the non-product codes, the raw lines are read four times.
     """
-    series = daily_total.daily_total(raw)
+    sums = panel.saved_daily_sums(cleaning.demand_rows(raw))
+    series = daily_total.total_per_day(sums)
     groups = {
         "raw_profile": profiling.raw_profile_exprs(),
         "non_product_share": profiling.non_product_share_exprs(),
         "demand_retention": profiling.demand_retention_exprs(),
     }
-    whole = raw.agg(*[e for exprs in groups.values() for e in exprs])
+    whole = raw.agg(*[e for exprs in groups.values() for e in exprs]).checkpoint()
     names = {g: raw.agg(*exprs).columns for g, exprs in groups.items()}
     return _union(
         [
             *[to_long(whole.select(*cols), g) for g, cols in names.items()],
             to_long(profiling.top_non_product_codes(raw), "top_non_product_codes", ["rank", "stock_code"]),
             to_long(cleaning.duplicate_profile(raw), "duplicate_profile"),
-            to_long(profiling.intermittency(raw), "intermittency", ["grain"]),
+            to_long(profiling.intermittency_of_sums(sums), "intermittency", ["grain"]),
             to_long(daily_total.demand_autocorr(series), "demand_autocorr"),
             to_long(daily_total.weekday_profile(series), "weekday_profile", ["weekday"]),
             to_long(daily_total.weekday_cv(series), "weekday_cv"),
@@ -64,18 +65,18 @@ def profile_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def panel_sql_report(panel: DataFrame) -> DataFrame:
+def panel_sql_report(rows: DataFrame) -> DataFrame:
     """The eight descriptive analyses of a daily panel."""
     return _union(
         [
-            to_long(panel_analytics.panel_shape(panel), "panel_shape"),
-            to_long(panel_analytics.panel_weekday_demand(panel), "panel_weekday_demand", ["weekday"]),
-            to_long(panel_analytics.zero_rate_summary(panel), "zero_rate_summary"),
-            to_long(panel_analytics.panel_leaders(panel), "panel_leaders", ["stock_code"]),
-            to_long(panel_analytics.pareto_share(panel), "pareto_share", ["rnk", "stock_code"]),
-            to_long(panel_analytics.monthly_trend(panel), "monthly_trend", ["month"]),
-            to_long(panel_analytics.leader_rolling_mean(panel), "leader_rolling_mean", ["date"]),
-            to_long(panel_analytics.demand_volatility(panel), "demand_volatility", ["stock_code"]),
+            to_long(panel_analytics.panel_shape(rows), "panel_shape"),
+            to_long(panel_analytics.panel_weekday_demand(rows), "panel_weekday_demand", ["weekday"]),
+            to_long(panel_analytics.zero_rate_summary(rows), "zero_rate_summary"),
+            to_long(panel_analytics.panel_leaders(rows), "panel_leaders", ["stock_code"]),
+            to_long(panel_analytics.pareto_share(rows), "pareto_share", ["rnk", "stock_code"]),
+            to_long(panel_analytics.monthly_trend(rows), "monthly_trend", ["month"]),
+            to_long(panel_analytics.leader_rolling_mean(rows), "leader_rolling_mean", ["date"]),
+            to_long(panel_analytics.demand_volatility(rows), "demand_volatility", ["stock_code"]),
         ]
     )
 

@@ -1,13 +1,13 @@
 """Reading and writing the daily demand panel and the scored holdout.
 
 Writes replace the target and are verified by reading the copy back and
-comparing a row count and an order-independent checksum, which costs one scan
-of each side and no shuffle.
+comparing a row count and an order-independent checksum. Those of the source are
+collected while it is written, so it is computed only once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,10 @@ def read_holdout_scores(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HOLDOUT_SCHEMA).parquet(path)
 
 
-def table_fingerprint(df: DataFrame) -> tuple[int, int]:
-    """(row count, wrapping sum of 64-bit row hashes): equal multisets give equal pairs."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")), F.lit(0)).alias("h"),
-    ).first()
-    return int(row["n"]), int(row["h"])
+def _fingerprint(df: DataFrame) -> list[Column]:
+    """Row count and wrapping sum of 64-bit row hashes: equal multisets of rows give equal pairs."""
+    hashes = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(hashes), F.lit(0)).alias("checksum")]
 
 
 def write_panel(panel: DataFrame, target: str, partition_by_month: bool = False) -> DataFrame:
@@ -72,11 +69,13 @@ def write_panel(panel: DataFrame, target: str, partition_by_month: bool = False)
     """
     spark = panel.sparkSession
     data = panel.select("stock_code", "date", "quantity")
+    written = Observation()
+    data = data.observe(written, *_fingerprint(data))
     writer = data.write.mode("overwrite")
     if partition_by_month:
         writer = data.withColumn("month", month_start("date")).write.mode("overwrite").partitionBy("month")
     writer.parquet(target)
     back = spark.read.parquet(target).select("stock_code", F.col("date").cast("date"), "quantity")
-    if table_fingerprint(back) != table_fingerprint(data):
+    if back.agg(*_fingerprint(back)).first().asDict() != written.get:
         raise RuntimeError(f"panel written to {target} does not read back identically")
     return back
