@@ -22,27 +22,27 @@ def lines(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-# Made-up invoice lines: two kept, five dropped.
+# Made-up invoice lines. Some break several rules at once, and one sale was sent three times.
 EXAMPLE = [
-    ("C700003", "40512", -6, 1.25, 31),
-    ("700001", "40512B", 3, 4.75, None),
-    ("700004", "40777", 9, 0.00, 52),
-    ("700002", "40512", 24, 1.25, 31),
-    ("700005", "VOUCHER", 2, 10.00, 31),
-    ("700002", "40512", 24, 1.25, 31),
-    ("700006", "40777", -1, 2.50, 52),
+    ("C812", "GIFT", -5, 0.0, None),  # breaks every rule
+    ("813", "55501z", 7, 3.2, 9),
+    ("813", "55501z", 7, 3.2, 9),
+    ("814", "55501z", 7, 3.2, None),
+    ("815", "5550", 0, -1.0, 9),  # a short code, nothing sold, and a negative price
+    ("C816", "55502", 4, 2.0, 9),  # a cancellation with a positive quantity
+    ("813", "55501z", 7, 3.2, 9),
 ]
 
 
 def test_clean_keeps_real_demand_once(spark):
     clean = cleaning.clean_transactions(lines(spark, EXAMPLE)).collect()
-    assert sorted(r["invoice"] for r in clean) == ["700001", "700002"]
+    assert sorted(r["invoice"] for r in clean) == ["813", "814"]
 
 
 def test_cleaning_report_counts(spark):
     r = cleaning.cleaning_report(lines(spark, EXAMPLE)).first()
-    assert (r.raw_rows, r.cancellations, r.negative_qty, r.non_product_codes) == (7, 1, 2, 1)
-    assert (r.nonpositive_price, r.duplicates, r.missing_customer_kept, r.clean_rows) == (1, 1, 1, 2)
+    assert (r.raw_rows, r.cancellations, r.negative_qty, r.non_product_codes) == (7, 2, 1, 2)
+    assert (r.nonpositive_price, r.duplicates, r.missing_customer_kept, r.clean_rows) == (2, 2, 1, 2)
     assert r.clean_share == pytest.approx(2 / 7)
 
 

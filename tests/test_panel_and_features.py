@@ -10,61 +10,64 @@ from pyspark.sql import functions as F
 from tillsight.operators import backtest, features, panel
 from tillsight.sources.invoice_lines import RAW_SCHEMA
 
-START = dt.date(2010, 1, 1)  # a Friday
+START = dt.date(2011, 3, 1)  # a Tuesday
 
 
-def two_series(spark, days=21):
-    """Products 10001 (level 10) and 10002 (level 100): steps of 3 that start again every fifth day, 0 on Sundays."""
-    rows = []
-    for code, level in (("10001", 10), ("10002", 100)):
-        for i in range(days):
-            d = START + dt.timedelta(days=i)
-            rows.append((code, d, 0.0 if d.weekday() == 6 else float(level + 3 * (i % 5))))
-    return spark.createDataFrame(rows, "stock_code string, date date, quantity double")
+def day(number: int) -> dt.date:
+    return START + dt.timedelta(days=number)
+
+
+def ramp_and_newcomer(spark):
+    """Thirty days of made-up demand: 61234A grows by 2 a day and has no row on day 9; 70001 starts on day 12 with 8 a day and sells 500 on day 20."""
+    ramp = [("61234A", day(k), 2.0 * k) for k in range(30) if k != 9]
+    newcomer = [("70001", day(k), 500.0 if k == 20 else 8.0) for k in range(12, 30)]
+    return spark.createDataFrame(ramp + newcomer, "stock_code string, date date, quantity double")
 
 
 def test_seasonal_naive(spark):
-    out = {(r.stock_code, r.date): r.pred_baseline for r in features.seasonal_naive(two_series(spark)).collect()}
-    assert out[("10001", START + dt.timedelta(days=7))] == 10.0
-    assert out[("10001", START)] is None
-    sundays = [v for (c, d), v in out.items() if d.weekday() == 6 and v is not None]
-    assert sundays and all(v == 0.0 for v in sundays)
+    out = {(r.stock_code, r.date): r.pred_baseline for r in features.seasonal_naive(ramp_and_newcomer(spark)).collect()}
+    ramp = [out[("61234A", day(k))] for k in range(30) if k != 9]
+    assert ramp == [None] * 7 + [2.0 * (k - 7) if k != 16 else None for k in range(7, 30) if k != 9]
+    assert [out[("70001", day(k))] for k in (12, 18, 19, 27, 28)] == [None, None, 8.0, 500.0, 8.0]
 
 
 def test_split_and_scale(spark):
-    p = two_series(spark)
-    assert backtest.split_cutoff(p, 7) == dt.date(2010, 1, 15)
+    p = ramp_and_newcomer(spark)
+    assert backtest.split_cutoff(p, 7) == backtest.split_cutoff(None, 7, (START, day(29))) == day(23)
     sides = {r.side: r["count"] for r in backtest.holdout_split(p, 7).groupBy("side").count().collect()}
-    assert sides == {"train": 28, "test": 14}
+    assert sides == {"train": 22 + 11, "test": 14}
     scored = {r.stock_code: r for r in backtest.baseline_backtest(p, 7).collect()}
-    for code in ("10001", "10002"):
-        assert scored[code].scale == pytest.approx(6.0)
-        assert scored[code].mae_baseline == pytest.approx(6.0)
-        assert scored[code].mase_baseline == pytest.approx(1.0)
+    assert (scored["61234A"].scale, scored["61234A"].mae_baseline, scored["61234A"].mase_baseline) == (14.0, 14.0, 1.0)
+    # The spike counts once in the four training differences and once in the seven test errors.
+    assert scored["70001"].scale == pytest.approx(492 / 4)
+    assert scored["70001"].mae_baseline == pytest.approx(492 / 7)
+    assert scored["70001"].mase_baseline == pytest.approx(4 / 7)
 
 
 def test_split_guard(spark):
     with pytest.raises(ValueError):
-        backtest.split_cutoff(two_series(spark), 21)
+        backtest.split_cutoff(ramp_and_newcomer(spark), 30)
+    assert backtest.split_cutoff(ramp_and_newcomer(spark), 29) == day(1)
 
 
 def test_features(spark):
-    f = {(r.stock_code, r.date): r for r in features.build_features(two_series(spark)).collect()}
-    day0 = f[("10001", START)]
-    assert day0.weekofyear == 53 and day0.dayofweek == 4 and day0.is_saturday == 0 and day0.month == 1
-    assert all(f[("10001", START + dt.timedelta(days=i))].roll_mean_7 is None for i in range(7))
-    assert f[("10001", START + dt.timedelta(days=7))].roll_mean_7 == pytest.approx(87 / 7)
-    assert all(r.lag_28 is None and r.roll_mean_28 is None for r in f.values())
+    f = {(r.stock_code, r.date): r for r in features.build_features(ramp_and_newcomer(spark)).collect()}
+    ramp = {k: f[("61234A", day(k))] for k in range(30) if k != 9}
+    assert (ramp[0].weekofyear, ramp[0].dayofweek, ramp[0].is_saturday, ramp[0].month, ramp[0].is_december) == (9, 1, 0, 3, 0)
+    assert [k for k, row in ramp.items() if row.is_saturday] == [4, 11, 18, 25]
+    # A mean needs all of its days, so there is none before a week has passed, nor for a week after the missing day.
+    assert [k for k, row in ramp.items() if row.roll_mean_7 is None] == [*range(7), *range(10, 17)]
+    assert (ramp[7].roll_mean_7, ramp[8].roll_mean_7, ramp[29].roll_mean_7) == (6.0, 8.0, 50.0)
+    assert [ramp[k].lag_28 for k in (27, 28, 29)] == [None, 0.0, 2.0]
+    assert all(r.roll_mean_28 is None for r in f.values())
     # No value crosses between the two products.
-    assert f[("10002", START)].lag_1 is None
+    assert f[("70001", day(12))].lag_1 is None
 
 
 def test_features_do_not_leak(spark):
-    base = two_series(spark)
-    t = START + dt.timedelta(days=10)
-    changed = base.withColumn(
-        "quantity", F.when((F.col("date") == F.lit(t)) & (F.col("stock_code") == "10001"), 999.0).otherwise(F.col("quantity"))
-    )
+    base, t = ramp_and_newcomer(spark), day(15)
+    later = (F.col("date") >= F.lit(t)) & (F.col("stock_code") == "61234A")
+    changed = base.withColumn("quantity", F.when(later, 999.0).otherwise(F.col("quantity")))
     cols = ["lag_1", "lag_7", "lag_14", "roll_mean_7"]
     a = features.build_features(base).filter(F.col("date") <= F.lit(t)).select("stock_code", "date", *cols)
     b = features.build_features(changed).filter(F.col("date") <= F.lit(t)).select("stock_code", "date", *cols)

@@ -21,6 +21,7 @@ from tillsight.operators import (
     customers,
     daily_total,
     features,
+    orders,
     outliers,
     panel,
     panel_analytics,
@@ -30,7 +31,7 @@ from tillsight.operators import (
 )
 from tillsight.operators.boosting import BoostParams
 from tillsight.plans import backtest as backtest_job
-from tillsight.plans import build_panel, forecast, reports
+from tillsight.plans import build_panel, forecast, price_changes, reports
 from tillsight.session import scratch_path
 from tillsight.sources import invoice_lines as lines_source
 from tillsight.sources import panel as panel_source
@@ -178,7 +179,23 @@ def raw_to_backtest(spark: SparkSession, tables: str, params: BoostParams | None
     return backtest_job.raw_to_backtest(spark, _lines_path(tables), scratch_path(spark, "raw-backtest"), params)
 
 
-# Customers and countries.
+def price_change_accuracy(spark: SparkSession, tables: str, params: BoostParams | None = None) -> DataFrame:
+    return price_changes.price_change_accuracy(_lines(spark, tables), params)
+
+
+# Customers, orders and countries.
+
+
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return orders.cohort_retention(_lines(spark, tables))
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    return orders.products_bought_together(_lines(spark, tables))
+
+
+def match_cancellations(spark: SparkSession, tables: str) -> DataFrame:
+    return orders.match_cancellations(_lines(spark, tables))
 
 
 def revenue_by_country(spark: SparkSession, tables: str) -> DataFrame:
