@@ -110,6 +110,8 @@ def filesystem(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if path.startswith("s3a://"):  # Spark's name for what Arrow calls s3
+        path = "s3://" + path.removeprefix("s3a://")
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
