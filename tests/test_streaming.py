@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tillsight.operators import cleaning
 from tillsight.sources.invoice_lines import FEED_SCHEMA, RAW_SCHEMA
-from tillsight.streaming import line_feed
+from tillsight.streaming import batch_tables, line_feed
 
 
 def _line(inv, code, q, day, received, price=1.0, cust=1):
@@ -70,16 +73,60 @@ def test_cleaning_report_equals_batch_report(spark, scratch):
     assert got == expected
 
 
-def test_intermittency_follows_the_span_and_survives_a_half_finished_batch(spark, scratch):
+def _intermittency(spark, folder):
+    return {r.stock_code: (r.active_days, r.span_days, r.zero_share) for r in line_feed.read_intermittency(spark, folder).collect()}
+
+
+def test_intermittency_follows_the_span(spark, scratch):
     feed_dir, sink = os.path.join(scratch, "feed"), os.path.join(scratch, "sink")
     _write_feed(spark, feed_dir, BATCHES[:2])
     _run(spark, line_feed.start_intermittency, feed_dir, sink)
-    got = {r.stock_code: (r.active_days, r.span_days) for r in line_feed.read_intermittency(spark, sink).collect()}
-    assert got == {"12345": (1, 2), "22222": (2, 2), "33333": (0, 2)}
-    # A made-up leftover of the next batch, as if it had been stopped before its offset was committed.
-    leftover = spark.createDataFrame([("12345", dt.date(2010, 3, 10), dt.date(2010, 3, 1))], "stock_code string, date date, month date")
-    leftover.write.partitionBy("month").parquet(os.path.join(sink, "active_days", "batch_id=2"))
+    assert _intermittency(spark, sink) == {"12345": (1, 2, 0.5), "22222": (2, 2, 0.0), "33333": (0, 2, 1.0)}
     _write_feed(spark, feed_dir, BATCHES[2:])
     _run(spark, line_feed.start_intermittency, feed_dir, sink)
-    got = {r.stock_code: (r.active_days, r.zero_days, r.zero_share) for r in line_feed.read_intermittency(spark, sink).collect()}
-    assert got == {"12345": (2, 8, 0.8), "22222": (2, 8, 0.8), "33333": (0, 10, 1.0)}
+    assert _intermittency(spark, sink) == {"12345": (2, 10, 0.8), "22222": (2, 10, 0.8), "33333": (0, 10, 1.0)}
+
+
+def _contents(spark, folder):
+    read = (line_feed.read_clean_lines, line_feed.read_daily_demand, line_feed.read_cleaning_report, line_feed.read_intermittency)
+    return [sorted(map(str, table(spark, folder).collect())) for table in read]
+
+
+@pytest.mark.parametrize("failing", line_feed.TABLES)
+def test_a_half_finished_batch_is_replayed_without_loss_or_repeats(spark, scratch, monkeypatch, failing):
+    feed_dir, whole, stopped = (os.path.join(scratch, name) for name in ("feed", "whole", "stopped"))
+    _write_feed(spark, feed_dir, BATCHES)
+    _run(spark, line_feed.start_line_tables, feed_dir, whole)
+    write = line_feed.write_batch
+
+    def write_then_stop(rows, table, schema, batch_id, *args, **options):
+        folder = write(rows, table, schema, batch_id, *args, **options)
+        if batch_id == 1 and table.endswith(failing):
+            raise OSError("stopped right after this table was written")
+        return folder
+
+    with monkeypatch.context() as patch:
+        patch.setattr(line_feed, "write_batch", write_then_stop)
+        with pytest.raises(StreamingQueryException):
+            _run(spark, line_feed.start_line_tables, feed_dir, stopped)
+    _run(spark, line_feed.start_line_tables, feed_dir, stopped)
+    assert _contents(spark, stopped) == _contents(spark, whole)
+
+
+def test_merged_batches_hold_the_same_rows(spark, scratch, monkeypatch):
+    feed_dir, plain, merged = (os.path.join(scratch, name) for name in ("feed", "plain", "merged"))
+    _write_feed(spark, feed_dir, [[line] for batch in BATCHES for line in batch])
+    _run(spark, line_feed.start_line_tables, feed_dir, plain)
+    monkeypatch.setattr(batch_tables, "MERGE_BATCHES", 2)
+    _run(spark, line_feed.start_line_tables, feed_dir, merged)
+    assert sorted(os.listdir(os.path.join(merged, "lines", "merged"))) == [f"span={k}" for k in range(4)]
+    assert _contents(spark, merged) == _contents(spark, plain)
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark):
+    days = [dt.date(2010, 3, 2), dt.date(2010, 3, 4), dt.date(2010, 5, 9), None]
+    lines = spark.createDataFrame([(day, day and day.replace(day=1) or dt.date(1900, 1, 1)) for day in days], "invoice_day date, invoice_month date")
+    stored = [*days, dt.date(2010, 3, 3), dt.date(2010, 3, 5), dt.date(2010, 4, 3), dt.date(2010, 5, 8)]
+    table = spark.createDataFrame([(day, day and day.replace(day=1) or dt.date(1900, 1, 1)) for day in stored], lines.schema)
+    read = {row.invoice_day for row in table.where(line_feed._same_days(lines)).collect()}
+    assert read == {*days, dt.date(2010, 3, 3)}

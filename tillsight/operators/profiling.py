@@ -21,8 +21,9 @@ from tillsight.functions.rules import (
     is_product_code,
     nan_sql,
 )
+from tillsight.operators.activity import active_periods, product_activity
 from tillsight.operators.cleaning import demand_rows
-from tillsight.operators.panel import saved_daily_sums, top_products
+from tillsight.session import checkpoint_dir
 
 
 def raw_profile_exprs() -> list:
@@ -105,24 +106,27 @@ def demand_retention(raw: DataFrame) -> DataFrame:
 
 def intermittency(raw: DataFrame, top_n: int = 50) -> DataFrame:
     """Mean and median share of zero days and zero weeks among the top sellers; demand rows keep their copies."""
-    return intermittency_of_sums(saved_daily_sums(demand_rows(raw)), top_n)
+    return intermittency_of_lines(demand_rows(raw), "invoice_date", top_n)
 
 
-def intermittency_of_sums(sums: DataFrame, top_n: int = 50) -> DataFrame:
-    """The same from saved daily sums, which have one row per product and active day.
+def intermittency_of_lines(lines: DataFrame, date: str = "date", top_n: int = 50) -> DataFrame:
+    """The same from demand lines or from their daily sums.
 
-    No dense grid is built: a product's zero share is 1 - active periods / span periods.
+    One aggregation, saved once, gives each product's total and its active days and weeks as bitmaps. No dense grid is
+    built: a product's zero share is 1 - active periods / span periods.
     """
-    top = top_products(sums, top_n).select("stock_code")
-    span = sums.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    active = sums.groupBy("stock_code").agg(F.count("date").alias("days"), F.count_distinct(week_start("date")).alias("weeks"))
+    checkpoint_dir(lines.sparkSession)
+    activity = product_activity(lines, date).checkpoint(eager=True)
+    periods = active_periods(activity)
+    span = activity.agg(F.struct(F.min("first_day").alias("lo"), F.max("last_day").alias("hi"))).scalar()
+    top = periods.orderBy(F.desc("quantity"), F.asc("stock_code")).limit(top_n)
     days = F.datediff(span["hi"], span["lo"]) + 1
     weeks = F.datediff(week_start(span["hi"]), week_start(span["lo"])) / 7 + 1
-    shares = active.join(top, "stock_code", "left_semi").select(
+    shares = top.select(
         F.inline(
             F.array(
-                F.struct(F.lit("daily").alias("grain"), (1 - F.col("days") / days).alias("share")),
-                F.struct(F.lit("weekly").alias("grain"), (1 - F.col("weeks") / weeks).alias("share")),
+                F.struct(F.lit("daily").alias("grain"), (1 - F.col("active_days") / days).alias("share")),
+                F.struct(F.lit("weekly").alias("grain"), (1 - F.col("active_weeks") / weeks).alias("share")),
             )
         )
     )

@@ -56,7 +56,7 @@ def profile_transactions(raw: DataFrame) -> DataFrame:
             *[to_long(whole.select(*cols), g) for g, cols in names.items()],
             to_long(profiling.top_non_product_codes(raw), "top_non_product_codes", ["rank", "stock_code"]),
             to_long(cleaning.duplicate_profile(raw), "duplicate_profile"),
-            to_long(profiling.intermittency_of_sums(sums), "intermittency", ["grain"]),
+            to_long(profiling.intermittency_of_lines(sums), "intermittency", ["grain"]),
             to_long(daily_total.demand_autocorr(series), "demand_autocorr"),
             to_long(daily_total.weekday_profile(series), "weekday_profile", ["weekday"]),
             to_long(daily_total.weekday_cv(series), "weekday_cv"),

@@ -1,41 +1,55 @@
-"""Structured Streaming over the invoice-line feed: clean lines, daily demand, audit.
+"""Structured Streaming over the invoice-line feed: clean lines, daily demand, cleaning report, days without demand.
 
 The feed arrives as Parquet files in ``received_at`` order; a line can come
 weeks after its invoice, and copies of a line can arrive in different
-micro-batches. Every job handles each micro-batch in ``foreachBatch`` and
-writes its results into a folder named after the batch id, replacing that
-folder if the batch runs again after a restart. Together with the stream's
-checkpoint (source offsets) this gives exactly-once results: a replayed batch
-overwrites its own output and never double-counts.
-
-Copies are recognised across batches with a null-safe anti join against the
-lines already committed by earlier batches. The committed lines are
-partitioned by invoice month and a copy shares its line's invoice date, so a
-batch only reads the months it touches: the history grows, but the work per
-batch follows the batch, not the whole history.
+micro-batches. One job can keep all four tables current, so that the feed is
+read and deduplicated once. Every batch writes its own part of each table into
+a folder named after the batch, and readers combine the parts: sums are added,
+bitmaps of active days are merged. Together with the stream's checkpoint
+(source offsets) this gives exactly-once results: a replayed batch overwrites
+its own output and never double-counts.
+
+Only the search for copies has to look at earlier lines. A copy shares its
+line's invoice date, and the stored lines are partitioned by invoice month and
+sorted by day, so a batch reads only the days that it touches itself.
 """
 
 from __future__ import annotations
 
-import os
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.calendar import month_start
 from tillsight.functions.rules import demand_filter, is_cancellation, is_demand, is_product_code, nonpositive
+from tillsight.operators.activity import ACTIVITY_SCHEMA, active_periods, merged_activity, product_activity
 from tillsight.sources.invoice_lines import CANONICAL_COLUMNS, FEED_SCHEMA
+from tillsight.streaming.batch_tables import read_batches, write_batch
 
 NO_MONTH = "1900-01-01"  # partition value for lines without an invoice date
 
-LINE_COLUMNS_DDL = (
+LINES_SCHEMA = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_date timestamp_ntz, "
-    "price double, customer_id bigint, country string, first_received_at timestamp_ntz"
+    "price double, customer_id bigint, country string, first_received_at timestamp_ntz, invoice_day date, invoice_month date"
 )
-LINES_SCHEMA = LINE_COLUMNS_DDL + ", batch_id int, invoice_month date"
-ACTIVE_DAYS_SCHEMA = "stock_code string, date date, batch_id int, month date"
-DAILY_SCHEMA = "stock_code string, date date, quantity double, batch_id int, month date"
+DAILY_SCHEMA = "stock_code string, date date, quantity long"
+REPORT_COUNTS = (
+    "raw_rows",
+    "cancellations",
+    "negative_qty",
+    "non_product_codes",
+    "nonpositive_price",
+    "demand_rows",
+    "missing_customer_kept",
+    "clean_rows",
+)
+REPORT_SCHEMA = ", ".join(f"{c} long" for c in REPORT_COUNTS)
+
+#: The tables that a job can keep: clean lines, demand per product and day, the cleaning report, products' active days.
+TABLES = ("lines", "daily", "report", "activity")
 
 
 def read_line_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,110 +57,84 @@ def read_line_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _by_day(lines: DataFrame) -> DataFrame:
+    """Lines laid out by month and day; a month too large for one task is split."""
+    return lines.hint("rebalance", "invoice_month").sortWithinPartitions("invoice_month", "invoice_day")
 
 
-def _invoice_month():
-    return F.coalesce(month_start("invoice_date"), F.lit(NO_MONTH).cast("date"))
-
-
-def _committed(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (later folders are a replay in progress)."""
-    if not _exists(spark, folder):
-        return None
-    return spark.read.schema(schema).parquet(folder).filter(F.col("batch_id") < batch_id)
+def _same_days(lines: DataFrame) -> Column:
+    """A filter on stored lines for the days that ``lines`` spans within each of its months.
 
+    At most one row per calendar month reaches the driver.
+    """
+    months = lines.groupBy("invoice_month").agg(F.min("invoice_day").alias("first"), F.max("invoice_day").alias("last")).collect()
+    days = [F.col("invoice_day").between(m["first"], m["last"]) if m["first"] else F.col("invoice_day").isNull() for m in months]
+    return F.col("invoice_month").isin([m["invoice_month"] for m in months]) & reduce(or_, days, F.lit(False))
 
-def new_clean_lines(batch: DataFrame, lines_folder: str, batch_id: int) -> DataFrame:
-    """Clean lines of this batch not committed before, with their earliest arrival, stored once.
 
-    Writes them to ``lines_folder/batch_id=<id>`` (partitioned by invoice
-    month) and returns them as stored.
-    """
-    spark = batch.sparkSession
-    demand = batch.filter(demand_filter())
+def new_clean_lines(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Clean lines of this batch that no earlier batch had, with their earliest arrival, as stored in ``table``."""
+    day = F.to_date("invoice_date")
     clean = (
-        demand.groupBy(*CANONICAL_COLUMNS)
+        batch.filter(demand_filter())
+        .groupBy(*CANONICAL_COLUMNS)
         .agg(F.min("received_at").alias("first_received_at"))
-        .withColumn("invoice_month", _invoice_month())
+        .withColumn("invoice_day", day)
+        .withColumn("invoice_month", F.coalesce(month_start(day), F.lit(NO_MONTH).cast("date")))
     )
-    history = _committed(spark, lines_folder, LINES_SCHEMA, batch_id)
-    if history is not None:
-        # Copies share the invoice date, so only the months this batch touches can hold them
-        # (at most one row per calendar month reaches the driver).
-        months = [r["m"] for r in demand.select(_invoice_month().alias("m")).distinct().collect()]
-        seen = history.filter(F.col("invoice_month").isin(months)).select(*CANONICAL_COLUMNS)
+    if batch_id:
+        seen = read_batches(batch.sparkSession, table, LINES_SCHEMA, before=batch_id).filter(_same_days(clean))
         same = [clean[c].eqNullSafe(seen[c]) for c in CANONICAL_COLUMNS]
         clean = clean.join(seen, same, "left_anti")
-    target = os.path.join(lines_folder, f"batch_id={batch_id}")
-    clean.write.mode("overwrite").partitionBy("invoice_month").parquet(target)
-    return spark.read.schema(LINE_COLUMNS_DDL + ", invoice_month date").parquet(target).drop("invoice_month")
+    folder = write_batch(_by_day(clean), table, LINES_SCHEMA, batch_id, _by_day, partition_by=("invoice_month",))
+    return batch.sparkSession.read.schema(LINES_SCHEMA).parquet(folder)
 
 
-def read_clean_lines(spark: SparkSession, sink: str) -> DataFrame:
-    """The appended clean lines: every distinct clean line once, with its first arrival."""
-    lines = spark.read.schema(LINES_SCHEMA).parquet(os.path.join(sink, "lines"))
-    return lines.select(*CANONICAL_COLUMNS, "first_received_at")
+def _daily_sums(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("stock_code", "date").agg(F.sum("quantity").alias("quantity"))
 
 
-def start_clean_lines(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each clean line exactly once to ``sink``; resumable from ``checkpoint``."""
-    lines = os.path.join(sink, "lines")
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.agg(*[F.sum(c).alias(c) for c in REPORT_COUNTS])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        new_clean_lines(batch, lines, batch_id)
-        batch.unpersist()
-
-    writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def _report_counts(batch: DataFrame, new: DataFrame) -> DataFrame:
+    """What a batch adds to the cleaning report: counts of its raw lines and of its new clean lines."""
+    raw = {
+        "raw_rows": F.count(F.lit(1)),
+        "cancellations": F.count_if(is_cancellation()),
+        "negative_qty": F.count_if(F.col("quantity") < 0),
+        "non_product_codes": F.count_if(~is_product_code()),
+        "nonpositive_price": F.count_if(nonpositive("price")),
+        "demand_rows": F.count_if(is_demand()),
+    }
+    clean = {"missing_customer_kept": F.count_if(F.col("customer_id").isNull()), "clean_rows": F.count(F.lit(1))}
+    none = F.lit(0).cast("long")
+    rows = [lines.agg(*[counts.get(c, none).alias(c) for c in REPORT_COUNTS]) for lines, counts in ((batch, raw), (new, clean))]
+    return _summed_counts(rows[0].union(rows[1]))
 
-def read_daily_demand(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily demand: the latest version of each (stock_code, date) row."""
-    versions = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(table, "daily"))
-    latest = versions.groupBy("stock_code", "date").agg(
-        F.max_by("quantity", "batch_id").alias("quantity")
-    )
-    return latest.select("stock_code", "date", F.col("quantity").cast("double"))
 
+def start_line_tables(
+    feed: DataFrame, folder: str, checkpoint: str, tables: tuple[str, ...] = TABLES, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the named tables in ``folder`` current from one pass over the feed; resumable from ``checkpoint``.
 
-def start_daily_demand(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep daily clean demand per product current, upserting late lines into their own day.
-
-    Each batch writes new versions of the (product, day) rows it touches:
-    the previous value plus the quantity of the batch's new clean lines.
+    Daily demand and the report need the clean lines, so these are kept with them. With ``available_now`` the job
+    ends when the feed is drained; otherwise it looks for new files every minute.
     """
-    lines = os.path.join(table, "lines")
-    daily = os.path.join(table, "daily")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
-        new = new_clean_lines(batch, lines, batch_id).filter(F.col("invoice_date").isNotNull())
-        delta = new.groupBy("stock_code", F.to_date("invoice_date").alias("date")).agg(
-            F.sum("quantity").cast("double").alias("delta")
-        ).withColumn("month", month_start("date"))
-        before = _committed(spark, daily, DAILY_SCHEMA, batch_id)
-        if before is not None:
-            # Versions are partitioned by month: read only the months this batch touches.
-            months = [r["month"] for r in delta.select("month").distinct().collect()]
-            current = (
-                before.filter(F.col("month").isin(months))
-                .groupBy("stock_code", "date")
-                .agg(F.max_by("quantity", "batch_id").alias("old"))
-            )
-            delta = delta.join(current, ["stock_code", "date"], "left")
-        else:
-            delta = delta.withColumn("old", F.lit(0.0))
-        upserted = delta.select(
-            "stock_code", "date", (F.coalesce("old", F.lit(0.0)) + F.col("delta")).alias("quantity"), "month"
-        )
-        upserted.write.mode("overwrite").partitionBy("month").parquet(os.path.join(daily, f"batch_id={batch_id}"))
+        if set(tables) & {"lines", "daily", "report"}:
+            new = new_clean_lines(batch, f"{folder}/lines", batch_id)
+        if "daily" in tables:
+            dated = new.filter(F.col("invoice_day").isNotNull()).withColumnRenamed("invoice_day", "date")
+            write_batch(_daily_sums(dated), f"{folder}/daily", DAILY_SCHEMA, batch_id, _daily_sums)
+        if "report" in tables:
+            write_batch(_report_counts(batch, new), f"{folder}/report", REPORT_SCHEMA, batch_id, _summed_counts)
+        if "activity" in tables:
+            activity = product_activity(batch.filter(demand_filter()), "invoice_date")
+            write_batch(activity, f"{folder}/activity", ACTIVITY_SCHEMA, batch_id, merged_activity)
         batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -154,105 +142,57 @@ def start_daily_demand(feed: DataFrame, table: str, checkpoint: str, available_n
     return writer.start()
 
 
-def read_intermittency(spark: SparkSession, table: str) -> DataFrame:
-    """Per product: days with demand, days without, and their share of all days that the feed has covered so far."""
-    days = spark.read.schema(ACTIVE_DAYS_SCHEMA).parquet(os.path.join(table, "active_days"))
-    span = days.agg(F.coalesce(F.date_diff(F.max("date"), F.min("date")) + 1, F.lit(0)).cast("long")).scalar()
-    active = days.groupBy("stock_code").agg(F.count("date").alias("active_days")).withColumn("span_days", span)
-    zero_days = F.col("span_days") - F.col("active_days")
-    return active.withColumn("zero_days", zero_days).withColumn(
-        "zero_share", F.try_divide(F.col("zero_days").cast("double"), F.col("span_days").cast("double"))
-    )
+def start_clean_lines(feed: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each clean line exactly once."""
+    return start_line_tables(feed, folder, checkpoint, ("lines",), available_now)
 
 
-def start_intermittency(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the days on which each product had demand; every day is stored once, however many lines it has.
+def start_daily_demand(feed: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep clean demand per product and day current; late lines count on their own day."""
+    return start_line_tables(feed, folder, checkpoint, ("daily",), available_now)
 
-    A product whose lines have no date is stored with a null day, so that it appears with no active day.
-    """
-    folder = os.path.join(table, "active_days")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        demand = batch.filter(demand_filter())
-        days = demand.select("stock_code", F.to_date("invoice_date").alias("date"), _invoice_month().alias("month")).distinct()
-        days.persist()
-        before = _committed(spark, folder, ACTIVE_DAYS_SCHEMA, batch_id)
-        new = days
-        if before is not None:
-            # At most one row per calendar month reaches the driver.
-            months = [r["month"] for r in days.select("month").distinct().collect()]
-            seen = before.filter(F.col("month").isin(months))
-            same = [days["stock_code"] == seen["stock_code"], days["date"].eqNullSafe(seen["date"])]
-            new = days.join(seen, same, "left_anti")
-        new.write.mode("overwrite").partitionBy("month").parquet(os.path.join(folder, f"batch_id={batch_id}"))
-        days.unpersist()
+def start_cleaning_report(feed: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the cleaning report current, with copies recognised across batches."""
+    return start_line_tables(feed, folder, checkpoint, ("report",), available_now)
 
-    writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def start_intermittency(feed: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the days on which each product had demand; no earlier line is read again."""
+    return start_line_tables(feed, folder, checkpoint, ("activity",), available_now)
 
-REPORT_COUNTS = (
-    "raw_rows",
-    "cancellations",
-    "negative_qty",
-    "non_product_codes",
-    "nonpositive_price",
-    "demand_rows",
-    "missing_customer_kept",
-    "clean_rows",
-)
-REPORT_SCHEMA = ", ".join(f"{c} long" for c in REPORT_COUNTS)
 
+def read_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct clean line once, with its first arrival."""
+    return read_batches(spark, f"{folder}/lines", LINES_SCHEMA).select(*CANONICAL_COLUMNS, "first_received_at")
 
-def read_cleaning_report(spark: SparkSession, table: str) -> DataFrame:
-    """The latest running cleaning report."""
-    versions = spark.read.schema(REPORT_SCHEMA + ", batch_id int").parquet(os.path.join(table, "report"))
-    last = versions.agg(F.max("batch_id")).scalar()
-    row = versions.filter(F.col("batch_id") == last)
-    return row.select(
-        *[F.col(c).cast("long") for c in REPORT_COUNTS if c not in ("demand_rows", "missing_customer_kept", "clean_rows")],
-        (F.col("demand_rows") - F.col("clean_rows")).cast("long").alias("duplicates"),
-        F.col("missing_customer_kept").cast("long"),
-        F.col("clean_rows").cast("long"),
-        F.try_divide(F.col("clean_rows").cast("double"), F.col("raw_rows").cast("double")).alias("clean_share"),
-    )
 
+def read_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Current clean demand: one row per product and day with at least one clean line."""
+    return _daily_sums(read_batches(spark, f"{folder}/daily", DAILY_SCHEMA)).withColumn("quantity", F.col("quantity").cast("double"))
 
-def start_cleaning_report(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the cleaning report current: running rule counts plus copies recognised across batches."""
-    lines = os.path.join(table, "lines")
-    report = os.path.join(table, "report")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        new = new_clean_lines(batch, lines, batch_id)
-        raw_counts = batch.agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(is_cancellation()).alias("cancellations"),
-            F.count_if(F.col("quantity") < 0).alias("negative_qty"),
-            F.count_if(~is_product_code()).alias("non_product_codes"),
-            F.count_if(nonpositive("price")).alias("nonpositive_price"),
-            F.count_if(is_demand()).alias("demand_rows"),
-        )
-        clean_counts = new.agg(
-            F.count_if(F.col("customer_id").isNull()).alias("missing_customer_kept"),
-            F.count(F.lit(1)).alias("clean_rows"),
-        )
-        # Both are one-row aggregates; the running totals are one row of eight counts.
-        counts = {**raw_counts.first().asDict(), **clean_counts.first().asDict()}
-        before = _committed(spark, report, REPORT_SCHEMA + ", batch_id int", batch_id)
-        latest = before.orderBy(F.desc("batch_id")).limit(1).collect() if before is not None else []
-        if latest:
-            prev = latest[0].asDict()
-            counts = {c: counts[c] + prev[c] for c in REPORT_COUNTS}
-        row = spark.createDataFrame([tuple(int(counts[c]) for c in REPORT_COUNTS)], REPORT_SCHEMA)
-        row.write.mode("overwrite").parquet(os.path.join(report, f"batch_id={batch_id}"))
-        batch.unpersist()
+def read_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The running cleaning report, one row."""
+    return _summed_counts(read_batches(spark, f"{folder}/report", REPORT_SCHEMA)).select(
+        "raw_rows",
+        "cancellations",
+        "negative_qty",
+        "non_product_codes",
+        "nonpositive_price",
+        (F.col("demand_rows") - F.col("clean_rows")).alias("duplicates"),
+        "missing_customer_kept",
+        "clean_rows",
+        F.try_divide(F.col("clean_rows").cast("double"), F.col("raw_rows").cast("double")).alias("clean_share"),
+    )
 
-    writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def read_intermittency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: days with demand, days without, and their share of all days that the feed has covered so far."""
+    activity = read_batches(spark, f"{folder}/activity", ACTIVITY_SCHEMA)
+    span = activity.agg(F.coalesce(F.date_diff(F.max("last_day"), F.min("first_day")) + 1, F.lit(0)).cast("long")).scalar()
+    active = active_periods(merged_activity(activity)).select("stock_code", "active_days").withColumn("span_days", span)
+    zero_days = F.col("span_days") - F.col("active_days")
+    return active.withColumn("zero_days", zero_days).withColumn(
+        "zero_share", F.try_divide(F.col("zero_days").cast("double"), F.col("span_days").cast("double"))
+    )
