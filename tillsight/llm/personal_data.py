@@ -3,7 +3,8 @@
 The patterns' finds are seeds. The two words before an identifier form a lexical pattern, and patterns and
 identifiers form a graph: a pattern is as good as the identifiers it stands before, an identifier as good as its
 patterns. A few passes spread the seeds' scores through the graph, and the best patterns reveal identifiers that
-no fixed pattern describes. All of it is built from Spark SQL functions.
+no fixed pattern describes. Words that mostly stand before other words, such as "of the", say nothing about what follows
+and reveal nothing, however many seeds they happen to precede. All of it is built from Spark SQL functions.
 
 Matches are located by marking them: each match is set between two control characters, the text is split there,
 and the lengths of the parts give the places.
@@ -11,7 +12,9 @@ and the lengths of the parts give the places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.storage import saved
@@ -31,26 +34,56 @@ PATTERNS = {
 IDENTIFIER = r"(?<![\w@.+-])(?=[A-Za-z_@.+-]*+[0-9])[\w@.+-]{4,}\w"
 MARK = "\x01"
 
-#: A pattern needs this many different seeds behind it and this score before it reveals anything.
+#: The last two words of a text, and any word with a digit or an at sign. Both can only start where a word starts.
+LAST_WORDS = r"(?<!\S)(\S++\s++\S++)\s*+$"
+SPECIFIC_WORD = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
+
+#: A pattern needs this many different seeds behind it and this score before it reveals anything, and an identifier must
+#: follow it in this share of all the places where its words stand.
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
+LEAST_FOLLOWED = 0.5
 PASSES = 3
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _general(words: Column) -> Column:
+    """Words in lower case, each one with a digit or an at sign as ``#``, so that a pattern may hold an identifier."""
+    return F.regexp_replace(F.regexp_replace(F.lower(words), r"\s++", " "), SPECIFIC_WORD, "#")
+
+
 def _located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as (start, end, value, before), where ``before`` is the end of all text before it."""
-    parts = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
-    none = "cast(array() as array<struct<start:int,end:int,value:string,before:string>>)"
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.expr(none).alias("found"))
+    """Matches of a pattern as (start, end, value, words), where ``words`` are the two words before it, or empty.
+
+    Words are looked for as far back as the second match before.
+    """
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,words:string>>)")
 
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.length(part)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), state["last"].alias("before"))
-        found = F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"])
-        last = F.right(F.concat(state["last"], F.right(part, F.lit(80))), F.lit(80))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), last.alias("last"), found.alias("found"))
+    def places(parts: Column) -> Column:
+        # Adding to an array copies it, so places are gathered in runs of about the square root of all parts.
+        run = (F.ceil(F.sqrt(F.size(parts))) + 1).cast("int")
 
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, step, lambda state: state["found"])).otherwise(F.expr(none))
+        def add_run(found: Column, first: Column) -> Column:
+            def add(state: Column, at: Column) -> Column:
+                part = parts[at]
+                end = state["at"] + F.length(part)
+                before = F.concat(*(F.coalesce(F.get(parts, at - back), F.lit("")) for back in range(5, 0, -1)))
+                words = _general(F.regexp_extract(before, LAST_WORDS, 1))
+                match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), words.alias("words"))
+                return F.struct(end.alias("at"), F.when(at % 2 == 1, F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"))
+
+            numbers = F.sequence(first, F.least(first + run, F.size(parts)) - 1)
+            start = F.struct(found["at"].alias("at"), none.alias("found"))
+            return F.aggregate(numbers, start, add, lambda state: F.struct(state["at"].alias("at"), F.concat(found["found"], state["found"]).alias("found")))
+
+        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.when(F.size(parts) > 1, F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1, run), start, add_run, lambda state: state["found"])).otherwise(none)
+
+    return _bound(F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1), places)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -71,11 +104,11 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _kind_spans(text: Column, kind: str) -> Column:
     found = F.filter(_located(text, PATTERNS[kind]), lambda match: _valid(kind, match["value"]))
-    return F.transform(found, lambda match: F.struct(F.lit(kind).alias("kind"), *(match[name].alias(name) for name in ("start", "end", "value", "before"))))
+    return F.transform(found, lambda match: F.struct(F.lit(kind).alias("kind"), *(match[name].alias(name) for name in ("start", "end", "value", "words"))))
 
 
 def pattern_spans(text: Column) -> Column:
-    """Finds of the four fixed patterns as an array of (kind, start, end, value, before), by kind, then start."""
+    """Finds of the four fixed patterns as an array of (kind, start, end, value, words), by kind, then start."""
     return F.concat(*(_kind_spans(text, kind) for kind in KINDS))
 
 
@@ -100,6 +133,19 @@ def _revealing_patterns(edges: DataFrame) -> DataFrame:
     return patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("pattern_score") >= LEAST_SCORE)).select("pattern")
 
 
+def _telling_patterns(patterns: DataFrame, matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns behind which an identifier follows in most of the places where their words stand in the texts."""
+    patterns = saved(patterns, "patterns")
+    pairs = _bound(
+        F.split(F.trim(_general(F.col("text"))), " "),
+        lambda words: F.zip_with(words, F.slice(words, 2, F.size(words)), lambda first, second: F.concat_ws(" ", first, second)),
+    )
+    standing = texts.select(F.explode(pairs).alias("pattern")).join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("places"))
+    followed = matches.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("followed"))
+    telling = followed.join(standing, "pattern", "left").where(F.col("followed") >= LEAST_FOLLOWED * F.coalesce("places", F.lit(0)))
+    return saved(telling.select("pattern"), "telling-patterns")
+
+
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Personal data of every whole text: one row (id, spans) per input row.
 
@@ -114,27 +160,23 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         .withColumn("row", F.monotonically_increasing_id()),
         "personal-data",
     )
-    words = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
-    # What a fixed pattern found is a seed as a whole; the identifiers within it don't count again.
-    inside_seed = lambda match: F.exists("seeds", lambda seed: (seed["start"] < match["end"]) & (match["start"] < seed["end"]))
-    match = lambda found, seed: F.struct(*(found[name].alias(name) for name in ("start", "end", "value", "before")), F.lit(seed).alias("seed"))
-    matches = F.concat(
-        F.transform("seeds", lambda found: match(found, True)),
-        F.transform(F.filter("identifiers", lambda found: ~inside_seed(found)), lambda found: match(found, False)),
+    match = lambda found, seed: F.struct(*(found[name].alias(name) for name in ("start", "end", "value", "words")), F.lit(seed).alias("seed"))
+    matches = F.concat(F.transform("seeds", lambda found: match(found, True)), F.transform("identifiers", lambda found: match(found, False)))
+    # What a fixed pattern found is a seed as a whole; identifiers that overlap one don't count again.
+    forward = Window.partitionBy("row").orderBy("start", F.desc("seed")).rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("seed")).rowsBetween(Window.unboundedPreceding, 0)
+    overlaps = (F.max(F.when(F.col("seed"), F.col("end"))).over(forward) > F.col("start")) | (
+        F.min(F.when(F.col("seed"), F.col("start"))).over(backward) < F.col("end")
     )
-    each = (
+    each = saved(
         found.select("row", F.explode(matches).alias("match"))
-        .select(
-            "row",
-            F.col("match.start").alias("start"),
-            F.col("match.end").alias("end"),
-            F.lower("match.value").alias("identifier"),
-            F.lower(F.regexp_extract("match.before", words, 1)).alias("pattern"),
-            F.col("match.seed").alias("seed"),
-        )
-        .where("pattern <> ''")
+        .select("row", "match.start", "match.end", F.lower("match.value").alias("identifier"), F.col("match.words").alias("pattern"), "match.seed")
+        .withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
+        .where("pattern <> '' and (seed or not overlaps)")
+        .drop("overlaps"),
+        "identifiers",
     )
-    revealing = _revealing_patterns(each.select("pattern", "identifier", "seed"))
+    revealing = _telling_patterns(_revealing_patterns(each.select("pattern", "identifier", "seed")), each, documents.select(text.alias("text")))
     linked = (
         each.where("not seed")
         .join(revealing, "pattern", "left_semi")
