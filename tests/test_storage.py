@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning, scoring
+from tillsight.plans import catalog
 from tillsight.sources.invoice_lines import read_invoice_lines
 from tillsight.sources.panel import read_panel, write_panel
 
@@ -57,16 +58,24 @@ def test_run_metrics_keep_null_fields(spark, scratch):
     assert '"saturday_actual_mean":null' in text
 
 
-def test_run_metrics_are_those_of_one_computation(spark, scratch):
-    # Stands in for means whose last digits depend on the order in which executors deliver their parts.
+def _varying_card(spark):
+    """Stands in for means whose last digits depend on the order in which executors deliver their parts."""
     varying = F.udf(time.time, "double").asNondeterministic()
-    card = spark.range(1).select(
+    return spark.range(1).select(
         *[(varying() if f.name == "pooled_mae_model" else F.lit(None)).cast(f.dataType).alias(f.name) for f in scoring.SCORECARD_SCHEMA]
     )
-    back = scoring.write_run_metrics(card, os.path.join(scratch, "metrics"))
+
+
+def test_run_metrics_are_those_of_one_computation(spark, scratch):
+    back = scoring.write_run_metrics(_varying_card(spark), os.path.join(scratch, "metrics"))
     assert back.first()["pooled_mae_model"] > 0
 
 
+def test_stored_scorecard_is_that_of_one_computation(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "forecast_scorecard", lambda scorable: _varying_card(spark))
+    assert catalog.forecast_scorecard(spark, os.path.join(data_dir, "sf0.001")).first()["pooled_mae_model"] > 0
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     raw = read_invoice_lines(spark, os.path.join(data_dir, "sf0.001", "invoice_lines.parquet"))
     spread = raw.repartition(7)
