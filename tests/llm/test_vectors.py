@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from tillsight.llm import neighbours, vector_duplicates
 
@@ -37,6 +40,15 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert hits >= 54
 
 
+def test_many_finds_of_a_query_are_merged_quickly(spark):
+    """Comparing each of these finds with all others would take minutes."""
+    finds = F.expr("transform(sequence(1, 200000), k -> struct(double(200000 - k div 4) as score, bigint(k div 4) as id))")
+    began = time.monotonic()
+    found = spark.range(1).select(finds.alias("found")).select(neighbours._nearest_finds("found", 10).alias("found")).first()["found"]
+    assert [row.id for row in found] == list(range(50_000, 49_990, -1))
+    assert time.monotonic() - began < 20
+
+
 def test_neighbours_outside_of_large_tight_groups(spark, monkeypatch):
     # With one projection, even a narrow cell holds many rows that are far from a query.
     monkeypatch.setattr(neighbours, "PROJECTIONS", 1)
