@@ -44,6 +44,11 @@ def test_panel_windows_are_partitioned_by_product(spark, tables):
     assert "SinglePartition" not in text
 
 
+def test_lines_are_not_shuffled_again_to_get_their_limit(spark, tables):
+    text = plan(catalog.flag_demand_outliers(spark, tables))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 @pytest.fixture
 def saved_plans(spark, monkeypatch):
     """Plans of all tables that are saved to the checkpoint folder during a test."""

@@ -13,7 +13,8 @@ def flag_demand_outliers(clean: DataFrame, factor: float = 3.0) -> DataFrame:
 
     The limit is the third quartile plus ``factor`` times the distance between the quartiles, taken over all of the
     product's lines. Exact quartiles come from counts per distinct quantity, which are combined before the shuffle,
-    so one product may hold most of the lines.
+    so one product may hold most of the lines. The limits are sent to the lines, which are not shuffled by product: there
+    is one per product code, and five digits with a suffix only allow for so many codes.
     """
     quartiles = F.percentile("quantity", F.array(F.lit(0.25), F.lit(0.75)))
     limits = (
@@ -21,7 +22,7 @@ def flag_demand_outliers(clean: DataFrame, factor: float = 3.0) -> DataFrame:
         .agg(quartiles.alias("q"))
         .select("stock_code", (F.col("q")[1] + factor * (F.col("q")[1] - F.col("q")[0])).alias("quantity_limit"))
     )
-    return clean.join(limits, "stock_code").select(
+    return clean.join(F.broadcast(limits), "stock_code").select(
         *clean.columns, "quantity_limit", (F.col("quantity") > F.col("quantity_limit")).alias("is_outlier")
     )
 
