@@ -130,3 +130,26 @@ def test_a_batch_reads_only_the_days_it_touches(spark):
     table = spark.createDataFrame([(day, day and day.replace(day=1) or dt.date(1900, 1, 1)) for day in stored], lines.schema)
     read = {row.invoice_day for row in table.where(line_feed._same_days(lines)).collect()}
     assert read == {*days, dt.date(2010, 3, 3)}
+
+
+def _shuffles_of_whole_lines(spark, rows) -> int:
+    """Shuffles of a plan whose rows have descriptions."""
+    text = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    blocks = [block for block in text.split("\n\n") if ") Exchange" in block.split("\n")[0]]
+    return sum("description" in block for block in blocks)
+
+
+def test_every_line_is_shuffled_once(spark, scratch, monkeypatch):
+    feed_dir, sink = os.path.join(scratch, "feed"), os.path.join(scratch, "sink")
+    _write_feed(spark, feed_dir, BATCHES)
+    shuffles, write = [], line_feed.write_batch
+
+    def noted(rows, *args, **options):
+        shuffles.append(_shuffles_of_whole_lines(spark, rows))
+        return write(rows, *args, **options)
+
+    monkeypatch.setattr(line_feed, "write_batch", noted)
+    _run(spark, line_feed.start_clean_lines, feed_dir, sink)
+    assert shuffles == [1, 1, 1]  # to find copies; lines are not shuffled again to be joined or stored
+    expected = cleaning.clean_transactions(_all_rows(spark).select(*RAW_SCHEMA.fieldNames()))
+    assert sorted(map(str, line_feed.read_clean_lines(spark, sink).drop("first_received_at").collect())) == sorted(map(str, expected.collect()))

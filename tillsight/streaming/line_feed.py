@@ -62,6 +62,12 @@ def _by_day(lines: DataFrame) -> DataFrame:
     return lines.hint("rebalance", "invoice_month").sortWithinPartitions("invoice_month", "invoice_day")
 
 
+def _with_days(lines: DataFrame) -> DataFrame:
+    """Add the columns that stored lines are laid out by."""
+    day = F.to_date("invoice_date")
+    return lines.withColumn("invoice_day", day).withColumn("invoice_month", F.coalesce(month_start(day), F.lit(NO_MONTH).cast("date")))
+
+
 def _same_days(lines: DataFrame) -> Column:
     """A filter on stored lines for the days that ``lines`` spans within each of its months.
 
@@ -73,20 +79,18 @@ def _same_days(lines: DataFrame) -> Column:
 
 
 def new_clean_lines(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Clean lines of this batch that no earlier batch had, with their earliest arrival, as stored in ``table``."""
-    day = F.to_date("invoice_date")
-    clean = (
-        batch.filter(demand_filter())
-        .groupBy(*CANONICAL_COLUMNS)
-        .agg(F.min("received_at").alias("first_received_at"))
-        .withColumn("invoice_day", day)
-        .withColumn("invoice_month", F.coalesce(month_start(day), F.lit(NO_MONTH).cast("date")))
-    )
+    """Clean lines of this batch that no earlier batch had, with their earliest arrival, as stored in ``table``.
+
+    Copies within the batch and copies of stored lines are found by the same aggregation, so every line is shuffled once.
+    """
+    demand = batch.filter(demand_filter())
+    lines = demand.select(*CANONICAL_COLUMNS, F.col("received_at").alias("first_received_at"), F.lit(False).alias("stored"))
     if batch_id:
-        seen = read_batches(batch.sparkSession, table, LINES_SCHEMA, before=batch_id).filter(_same_days(clean))
-        same = [clean[c].eqNullSafe(seen[c]) for c in CANONICAL_COLUMNS]
-        clean = clean.join(seen, same, "left_anti")
-    folder = write_batch(_by_day(clean), table, LINES_SCHEMA, batch_id, _by_day, partition_by=("invoice_month",))
+        earlier = read_batches(batch.sparkSession, table, LINES_SCHEMA, before=batch_id).filter(_same_days(_with_days(demand)))
+        lines = lines.union(earlier.select(*CANONICAL_COLUMNS, "first_received_at", F.lit(True)))
+    distinct = lines.groupBy(*CANONICAL_COLUMNS).agg(F.min("first_received_at").alias("first_received_at"), F.bool_or("stored").alias("stored"))
+    new = _with_days(distinct.where(~F.col("stored")).drop("stored")).sortWithinPartitions("invoice_month", "invoice_day")
+    folder = write_batch(new, table, LINES_SCHEMA, batch_id, _by_day, partition_by=("invoice_month",))
     return batch.sparkSession.read.schema(LINES_SCHEMA).parquet(folder)
 
 
