@@ -49,6 +49,24 @@ def test_words_reveal_identifiers_if_little_else_follows_them(spark):
     assert [found[k] for k in range(11, 14)] == [[], ["CD12345"], ["EF12345"]]
 
 
+def test_only_words_that_may_reveal_something_are_counted_in_all_texts(spark, monkeypatch):
+    # All addresses and identifiers are made up for the test.
+    lines = [f"{lead} someone{k}@example.org" for k in range(4) for lead in ("of the", "written to", "passport no")]
+    texts = spark.createDataFrame([(k, line) for k, line in enumerate(lines + ["of the hills and of the woods"] * 2000)], "id long, text string")
+    identifiers = [(lead, True) for lead in ("of the", "written to", "passport no")] * 4
+    matches = spark.createDataFrame([*identifiers, ("of the", False), ("passport no", False)], "pattern string, seed boolean")
+    kept = []
+
+    def saved(rows, name):
+        kept.append(sorted(row.pattern for row in rows.collect()))
+        return rows
+
+    monkeypatch.setattr(personal_data, "saved", saved)
+    found = personal_data._telling_patterns(matches.select("pattern").distinct(), matches, texts)
+    assert kept == [["of the", "passport no"], ["passport no"], ["passport no"]]
+    assert [row.pattern for row in found.collect()] == ["passport no"]
+
+
 def test_places_in_a_text_with_thousands_of_finds(spark):
     text = " ".join(f"word {k} mail a{k}@b.org" for k in range(3000))  # made-up addresses
     spans = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
