@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tillsight.operators.boosting import BoostParams
 from tillsight.plans import catalog
 
 
@@ -74,3 +75,8 @@ def _scans(plans: list[str]) -> int:
 def test_raw_lines_are_read_once_per_purpose(spark, tables, saved_plans, name, scans):
     result = getattr(catalog, name)(spark, tables)
     assert _scans([*saved_plans, plan(result)]) == scans
+
+
+def test_prices_and_panel_come_from_one_pass_over_raw_lines(spark, tables, saved_plans):
+    result = catalog.price_change_accuracy(spark, tables, BoostParams(n_trees=1))
+    assert _scans([*saved_plans, plan(result)]) == 1
