@@ -80,3 +80,8 @@ def test_raw_lines_are_read_once_per_purpose(spark, tables, saved_plans, name, s
 def test_prices_and_panel_come_from_one_pass_over_raw_lines(spark, tables, saved_plans):
     result = catalog.price_change_accuracy(spark, tables, BoostParams(n_trees=1))
     assert _scans([*saved_plans, plan(result)]) == 1
+
+
+def test_a_panel_is_built_without_keeping_every_line(spark, tables, saved_plans):
+    catalog.build_demand_panel(spark, tables)
+    assert _scans(saved_plans) == 1 and not any("InMemoryTableScan" in text for text in saved_plans)

@@ -7,7 +7,7 @@ collapsed inside each task and never lands in one reducer as millions of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import ratio
@@ -25,6 +25,7 @@ from tillsight.functions.rules import (
     source_period,
     valid_price,
 )
+from tillsight.session import checkpoint_dir
 from tillsight.sources.invoice_lines import CANONICAL_COLUMNS
 
 
@@ -77,34 +78,59 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     return cleaning_report_of_lines(line_multiplicity(raw))
 
 
-def clean_from_lines(lines: DataFrame) -> DataFrame:
-    """Clean transactions from the distinct-lines table (no second deduplication)."""
-    return lines.filter(demand_filter()).select(*CANONICAL_COLUMNS)
+def saved_daily_counts(lines: DataFrame) -> DataFrame:
+    """The report's counts and the clean quantity per stock code and day, saved in the checkpoint folder.
 
+    ``lines`` are distinct lines with their copy counts. The day is called ``invoice_date``, as in the lines.
+    """
+    checkpoint_dir(lines.sparkSession)
+    groups = lines.groupBy("stock_code", F.to_date("invoice_date").alias("invoice_date"))
+    return groups.agg(*_report_counts(), F.sum(F.when(is_demand(), F.col("quantity"))).alias("quantity")).checkpoint()
 
-def cleaning_report_of_lines(lines: DataFrame) -> DataFrame:
-    """The cleaning report from the distinct lines with their copy counts."""
+
+def clean_from_days(days: DataFrame) -> DataFrame:
+    """Quantity of clean transactions per product and day, from the daily counts."""
+    return days.where("clean_rows > 0").select("stock_code", "invoice_date", "quantity")
+
+
+def _report_counts() -> list[Column]:
+    """What the cleaning report counts in distinct lines with their copy counts."""
     c = F.col("copies")
     demand = is_demand()
-    counts = lines.agg(
+    return [
         F.sum(c).alias("raw_rows"),
         F.sum(F.when(is_cancellation(), c).otherwise(0)).alias("cancellations"),
         F.sum(F.when(F.col("quantity") < 0, c).otherwise(0)).alias("negative_qty"),
         F.sum(F.when(~is_product_code(), c).otherwise(0)).alias("non_product_codes"),
         F.sum(F.when(nonpositive("price"), c).otherwise(0)).alias("nonpositive_price"),
-        F.sum(F.when(demand, c).otherwise(0)).alias("_demand_rows"),
+        F.sum(F.when(demand, c).otherwise(0)).alias("demand_rows"),
         F.count_if(demand & F.col("customer_id").isNull()).alias("missing_customer_kept"),
         F.count_if(demand).alias("clean_rows"),
-    )
+    ]
+
+
+def cleaning_report_of_lines(lines: DataFrame) -> DataFrame:
+    """The cleaning report from the distinct lines with their copy counts."""
+    return _report(lines.agg(*_report_counts()))
+
+
+def cleaning_report_of_days(days: DataFrame) -> DataFrame:
+    """The cleaning report from the daily counts."""
+    names = [c for c in days.columns if c not in ("stock_code", "invoice_date", "quantity")]
+    return _report(days.agg(*[F.sum(c).alias(c) for c in names]))
+
+
+def _report(counts: DataFrame) -> DataFrame:
+    counts = counts.select(*[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts.columns])
     return counts.select(
-        F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"),
-        F.coalesce("cancellations", F.lit(0)).cast("long").alias("cancellations"),
-        F.coalesce("negative_qty", F.lit(0)).cast("long").alias("negative_qty"),
-        F.coalesce("non_product_codes", F.lit(0)).cast("long").alias("non_product_codes"),
-        F.coalesce("nonpositive_price", F.lit(0)).cast("long").alias("nonpositive_price"),
-        (F.coalesce("_demand_rows", F.lit(0)) - F.col("clean_rows")).cast("long").alias("duplicates"),
-        F.col("missing_customer_kept").cast("long").alias("missing_customer_kept"),
-        F.col("clean_rows").cast("long").alias("clean_rows"),
+        "raw_rows",
+        "cancellations",
+        "negative_qty",
+        "non_product_codes",
+        "nonpositive_price",
+        (F.col("demand_rows") - F.col("clean_rows")).alias("duplicates"),
+        "missing_customer_kept",
+        "clean_rows",
         ratio("clean_rows", "raw_rows").alias("clean_share"),
     )
 

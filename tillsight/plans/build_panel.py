@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.cleaning import clean_from_lines, cleaning_report_of_lines, line_multiplicity
+from tillsight.operators.cleaning import clean_from_days, cleaning_report_of_days, line_multiplicity, saved_daily_counts
 from tillsight.operators.panel import TOP_N, daily_panel
 from tillsight.sources.invoice_lines import EXPECTED_ROWS, integrity_check, read_invoice_lines
 from tillsight.sources.panel import write_panel
@@ -39,14 +39,12 @@ def build_demand_panel(
         os.path.join(target, "integrity")
     )
     raw = read_invoice_lines(spark, source)
-    # The audit and the panel both need every distinct line: shuffle the raw lines once.
-    lines = line_multiplicity(raw).persist()
+    # The audit and the panel are both taken from daily counts, so the raw lines are shuffled once and not kept.
+    days = saved_daily_counts(line_multiplicity(raw))
     report_path = os.path.join(target, "cleaning_report")
-    cleaning_report_of_lines(lines).write.mode("overwrite").json(report_path)
+    cleaning_report_of_days(days).write.mode("overwrite").json(report_path)
     # The files' footers know how many rows there are; cleaning must have seen them all.
     seen, stored_rows = spark.read.json(report_path).first()["raw_rows"], table.count()
     if seen != stored_rows:
         raise ValueError(f"cleaning read {seen} rows where the table has {stored_rows}")
-    stored = write_panel(daily_panel(clean_from_lines(lines), top_n), os.path.join(target, "panel"))
-    lines.unpersist()
-    return stored
+    return write_panel(daily_panel(clean_from_days(days), top_n), os.path.join(target, "panel"))
