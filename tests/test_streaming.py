@@ -153,3 +153,13 @@ def test_every_line_is_shuffled_once(spark, scratch, monkeypatch):
     assert shuffles == [1, 1, 1]  # to find copies; lines are not shuffled again to be joined or stored
     expected = cleaning.clean_transactions(_all_rows(spark).select(*RAW_SCHEMA.fieldNames()))
     assert sorted(map(str, line_feed.read_clean_lines(spark, sink).drop("first_received_at").collect())) == sorted(map(str, expected.collect()))
+
+
+def test_batches_are_not_cached(spark, scratch, monkeypatch):
+    """Each table reads the few columns that it needs from the arrived files."""
+    feed_dir, sink = os.path.join(scratch, "feed"), os.path.join(scratch, "sink")
+    _write_feed(spark, feed_dir, BATCHES)
+    kept, persist = [], type(spark.range(0)).persist
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *a: kept.append(df) or persist(df, *a))
+    _run(spark, line_feed.start_line_tables, feed_dir, sink)
+    assert not kept and line_feed.read_cleaning_report(spark, sink).first().raw_rows == 10

@@ -128,7 +128,6 @@ def start_line_tables(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         if set(tables) & {"lines", "daily", "report"}:
             new = new_clean_lines(batch, f"{folder}/lines", batch_id)
         if "daily" in tables:
@@ -139,7 +138,6 @@ def start_line_tables(
         if "activity" in tables:
             activity = product_activity(batch.filter(demand_filter()), "invoice_date")
             write_batch(activity, f"{folder}/activity", ACTIVITY_SCHEMA, batch_id, merged_activity)
-        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
