@@ -62,7 +62,7 @@ def write_batch(
     past = f"{table}/merged/span={span - 1}"
     if span and not _exists(spark, f"{past}/_SUCCESS"):
         batches = spark.read.schema(f"{schema}, batch_id long").parquet(f"{table}/batches/span={span - 1}").drop("batch_id")
-        merge(batches).write.mode("overwrite").partitionBy(*partition_by).parquet(past)
+        merge(batches).write.mode("overwrite").partitionBy(*partition_by).parquet(past, compression="zstd")
     folder = f"{table}/batches/span={span}/batch_id={batch_id}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder, compression="zstd")
     return folder
